@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import inspect
 
-from vidlake.plans import archive_reports, landing_reports
+from vidlake.plans import archive_reports, file_jobs, landing_reports
 
 JOBS = {}
-for _module in (landing_reports, archive_reports):
+for _module in (landing_reports, archive_reports, file_jobs):
     for _name, _fn in inspect.getmembers(_module, inspect.isfunction):
         if _fn.__module__ == _module.__name__ and not _name.startswith("_"):
             JOBS[_name] = _fn
