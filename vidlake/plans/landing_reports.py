@@ -156,3 +156,17 @@ def dedupe_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_video_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per video: its latest day row, first date and dates seen."""
     return snapshots.upsert_latest_state(landing(spark, tables_dir))
+
+
+def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's forecast view count at the next daily snapshot."""
+    from vidlake.operators.forecast import view_forecast as forecast
+
+    return forecast(landing(spark, tables_dir))
+
+
+def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day view growth far from what the video's channel and age predict."""
+    from vidlake.operators.forecast import growth_anomalies as anomalies
+
+    return anomalies(landing(spark, tables_dir))
