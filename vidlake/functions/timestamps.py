@@ -16,22 +16,22 @@ MICROS_PER_HOUR = 3_600_000_000
 def parse_utc_timestamp(c: Column | str) -> Column:
     """Timestamp of a strict UTC text; null when null, malformed or not a real instant.
 
-    The zone is spelled into the parsed text, so the session zone does not matter.
-    Calendar checks (month 13, 30 February, hour 24, second 60) come from the parser.
+    The regular expression fixes the shape, so the fields sit at fixed offsets
+    and are assembled with ``try_make_timestamp`` in UTC (no formatter, no
+    session zone).  A date that does not exist (30 February) gives null; second
+    60, which the assembly would roll over, is refused explicitly.
     """
     col = as_col(c)
-    whole_seconds = F.try_to_timestamp(
-        F.concat(F.substring(col, 1, 19), F.lit("+0000")),
-        F.lit("yyyy-MM-dd'T'HH:mm:ssxx"),
-    )
-    fraction = F.regexp_extract(col, r"\.([0-9]{1,6})Z\z", 1)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(fraction, 6, "0").cast("bigint")
-    )
-    return F.when(
-        col.rlike(_UTC_TEXT) & whole_seconds.isNotNull(),
-        F.timestamp_micros(F.unix_micros(whole_seconds) + micros),
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(col, pos, length).cast("int")
+
+    seconds = F.regexp_extract(col, r"T[0-9]{2}:[0-9]{2}:([0-9]{2}(\.[0-9]{1,6})?)Z", 1).cast("decimal(8,6)")
+    assembled = F.call_function(
+        "try_make_timestamp",
+        field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds, F.lit("UTC"),
     )
+    return F.when(col.rlike(_UTC_TEXT) & (field(18, 2) < 60), assembled)
 
 
 def valid_utc_timestamp_text(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions import parse_utc_timestamp
 from vidlake.operators.snapshots import day_rows, with_counts
+from vidlake.sinks.workspace import cut_lineage
 
 # Most recent points per video used for the trend.
 FORECAST_POINTS = 7
@@ -78,10 +79,11 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: in
     ).where(F.col("per_day").isNotNull())
     published = parse_utc_timestamp("publishedAt")
     age = F.datediff("snapshot_date", F.to_date(published))
-    points = growth.withColumn("age_days", age).where(F.col("age_days").isNotNull()).withColumns({
+    # Read by four aggregations and the scoring join: materialized once.
+    points = cut_lineage(growth.withColumn("age_days", age).where(F.col("age_days").isNotNull()).withColumns({
         "age_bucket": F.floor(F.log2(F.greatest(F.col("age_days"), F.lit(0)) + 1)).cast("int"),
         "g": _signed_log(F.col("per_day")),
-    })
+    }))
 
     def robust(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         med = df.groupBy(*keys).agg(F.percentile_approx("g", 0.5, 10000).alias(f"{prefix}_med"),

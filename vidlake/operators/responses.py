@@ -186,9 +186,16 @@ LANDING_ITEM_FIELDS = {
 }
 
 
-def explode_items(responses: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per item with 0-based ``item_no`` and the item as ``item`` (VARIANT)."""
-    return responses.select(*keep, F.posexplode("items").alias("item_no", "item")).withColumn(
+def explode_items(responses: DataFrame, keep: list[str], usable_only: bool = False) -> DataFrame:
+    """One row per item with 0-based ``item_no`` and the item as ``item`` (VARIANT).
+
+    With ``usable_only`` the items of responses with a ``reason`` are dropped by
+    the explode itself rather than by a filter: a filter on ``reason`` would be
+    pushed below the decoding projection with the JSON parse inlined into it,
+    parsing every body several times.
+    """
+    items = F.when(F.col("reason").isNull(), F.col("items")) if usable_only else F.col("items")
+    return responses.select(*keep, F.posexplode(items).alias("item_no", "item")).withColumn(
         "item_no", F.col("item_no").cast("int"))
 
 
@@ -199,8 +206,7 @@ def landing_fields(item: Column) -> list[Column]:
 def flatten_video_batches(video_batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landing columns per returned item of usable responses, and the quarantined responses."""
     decoded = decode_video_responses(video_batches)
-    usable = decoded.where(F.col("reason").isNull())
-    rows = explode_items(usable, ["request_ids"]).select(
+    rows = explode_items(decoded, ["request_ids"], usable_only=True).select(
         "request_ids", "item_no", *landing_fields(F.col("item")))
     quarantine = decoded.where(F.col("reason").isNotNull()).select("request_ids", "response_id", "reason")
     return rows, quarantine
@@ -212,8 +218,8 @@ def unique_video_items(video_batches: DataFrame) -> DataFrame:
     The item comes from the response with the greatest fetched_at, then
     response_id (then the first item of that response).
     """
-    decoded = decode_video_responses(video_batches).where(F.col("reason").isNull())
-    items = explode_items(decoded, ["response_id", "fetched_at"]).withColumn(
+    decoded = decode_video_responses(video_batches)
+    items = explode_items(decoded, ["response_id", "fetched_at"], usable_only=True).withColumn(
         "video_id", text_at(F.col("item"), "$.id"))
     w = Window.partitionBy("video_id").orderBy(
         F.desc("fetched_at"), F.desc("response_id"), F.asc("item_no"))

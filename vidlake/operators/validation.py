@@ -12,8 +12,8 @@ VIDEO_ID = rf"\A[{_ID_CHARS}]{{11}}\z"
 CHANNEL_ID = rf"\AUC[{_ID_CHARS}]{{22}}\z"
 
 
-def landing_rule_checks(landing: DataFrame) -> DataFrame:
-    """Add ``failed``: names of broken rules, in rule order, empty when the row is clean.
+def failed_rules():
+    """ARRAY of the names of the rules a landing row breaks, in rule order.
 
     Rules: video_id (11 id characters), channel_id ('UC' and 22 id characters),
     counters (a non-null counter not all ASCII digits), published_at (null or not
@@ -31,21 +31,27 @@ def landing_rule_checks(landing: DataFrame) -> DataFrame:
         ("duration", F.col("duration").isNull()),
         ("loaded_at", F.unix_micros("loaded_at") < day_start_micros("snapshot_date")),
     ]
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    return landing.withColumn("failed", F.filter(names, lambda x: x.isNotNull()))
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(none) for name, cond in rules])
+
+
+def landing_rule_checks(landing: DataFrame) -> DataFrame:
+    """Add ``failed``: names of broken rules, in rule order, empty when the row is clean."""
+    return landing.withColumn("failed", failed_rules())
 
 
 def quarantined_landing_rows(landing: DataFrame) -> DataFrame:
     """Landing rows that break at least one rule, with the rule names."""
-    checked = landing_rule_checks(landing)
-    return checked.where(F.size("failed") > 0).select(
-        "video_id", "channel_id", "snapshot_date", "loaded_at", "failed")
+    failed = failed_rules()
+    return landing.select(
+        "video_id", "channel_id", "snapshot_date", "loaded_at",
+        F.explode(F.when(F.size(failed) > 0, F.array(failed))).alias("failed"),
+    )
 
 
 def clean_landing_rows(landing: DataFrame) -> DataFrame:
     """Landing rows that pass every rule, unchanged."""
-    checked = landing_rule_checks(landing)
-    return checked.where(F.size("failed") == 0).drop("failed")
+    return landing.where(F.size(failed_rules()) == 0)
 
 
 def malformed_published_at(landing: DataFrame) -> DataFrame:
@@ -54,5 +60,9 @@ def malformed_published_at(landing: DataFrame) -> DataFrame:
         F.when(F.col("publishedAt").isNull(), F.lit("null"))
         .when(parse_utc_timestamp("publishedAt").isNull(), F.lit("invalid"))
     )
-    return landing.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "video_id", "channel_id", "snapshot_date", "loaded_at", "publishedAt", "reason")
+    # Exploding a one-element array keeps only flagged rows without a filter, which
+    # would be pushed below the projection and parse every timestamp twice.
+    return landing.select(
+        "video_id", "channel_id", "snapshot_date", "loaded_at", "publishedAt",
+        F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"),
+    )

@@ -11,32 +11,24 @@ left off, and every sink is idempotent per micro-batch:
   then recompute the affected date partitions of the derived table from that
   log.  The log is the source of truth, so a batch replayed after a crash
   repairs whatever it left half-written;
-* first-seen videos keep one flag per video in the state store
-  (``applyInPandasWithState``), so a video is emitted once, also across restarts.
+* first-seen videos are written per batch id after an anti-join with the
+  videos of earlier batches, so a video is emitted once, also across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vidlake.functions import day_start_micros
-from vidlake.operators.snapshots import COUNTERS, TIE_COLUMNS, day_rows, with_counts
+from vidlake.operators.snapshots import COUNTERS, day_rows, first_rows, with_counts
 from vidlake.operators.staging import stage_wide
-from vidlake.schemas import LANDING_COLUMNS, LANDING_DDL, STAGED_WIDE_COLUMNS
+from vidlake.schemas import LANDING_DDL, STAGED_WIDE_COLUMNS
 from vidlake.sinks.files import HadoopFs
 from vidlake.sinks.tables import replace_partitions
 
 FIRST_SEEN_COLUMNS = ["video_id", "channel_id", "snapshot_date", "loaded_at", "title", "publishedAt",
                       "duration", "viewCount"]
-FIRST_SEEN_DDL = (
-    "video_id STRING, channel_id STRING, snapshot_date DATE, loaded_at TIMESTAMP, title STRING, "
-    "publishedAt STRING, duration STRING, viewCount STRING"
-)
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -119,32 +111,24 @@ def channel_totals_stream(stream: DataFrame, out: str, checkpoint: str, availabl
     return _run(writer, available_now)
 
 
-def _first_row(rows: pd.DataFrame) -> pd.DataFrame:
-    """The row with the smallest loaded_at; ties to the greatest values left to right (nulls lowest)."""
-    best = None
-    best_key = None
-    for rec in rows.to_dict("records"):
-        values = [rec[c] for c in TIE_COLUMNS + ["snapshot_date"]]
-        key = (rec["loaded_at"], [(v is not None and v == v, v if (v is not None and v == v) else "") for v in values])
-        if best is None or key[0] < best_key[0] or (key[0] == best_key[0] and key[1] > best_key[1]):
-            best, best_key = rec, key
-    return pd.DataFrame([{c: best[c] for c in FIRST_SEEN_COLUMNS}])
-
+def first_seen_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Append each video's first row once, when the video first appears in the stream.
 
-def _emit_first(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    state.update((True,))
-    yield _first_row(rows)
+    Per micro-batch: each video's first row in the batch (smallest loaded_at,
+    ties to the greatest values), minus videos emitted by earlier batches, is
+    written to ``out/batch_id=N``.  A replayed batch overwrites its own folder
+    and only looks at earlier batches, so no video is emitted twice.
+    """
 
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = first_rows(batch).select(*FIRST_SEEN_COLUMNS)
+        if HadoopFs(spark, out).exists(out):
+            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("video_id")
+            firsts = firsts.join(earlier, "video_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-def first_seen_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Append each video's first row once, when the video first appears in the stream."""
-    emitted = stream.select(*LANDING_COLUMNS).groupBy("video_id").applyInPandasWithState(
-        _emit_first, FIRST_SEEN_DDL, "emitted BOOLEAN", "append", GroupStateTimeout.NoTimeout)
-    writer = (emitted.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out))
+    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
