@@ -203,9 +203,26 @@ def landing_fields(item: Column) -> list[Column]:
     return [text_at(item, path).alias(name) for name, path in LANDING_ITEM_FIELDS.items()]
 
 
-def flatten_video_batches(video_batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landing columns per returned item of usable responses, and the quarantined responses."""
+def require_usable(decoded: DataFrame) -> DataFrame:
+    """Fail the job on the first response with a ``reason`` (malformed or missing field).
+
+    The check is a filter, so it runs even when no column of it is selected
+    (a check in a projected column would be pruned by ``count()``).  The error
+    names the response id, never the request text.
+    """
+    message = F.concat(F.lit("unusable response "), F.col("response_id").cast("string"),
+                       F.lit(": "), F.col("reason"))
+    return decoded.where(F.assert_true(F.col("reason").isNull(), message).isNull())
+
+
+def flatten_video_batches(video_batches: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Landing columns per returned item of usable responses, and the quarantined responses.
+
+    With ``strict`` an unusable response fails the job instead of being quarantined.
+    """
     decoded = decode_video_responses(video_batches)
+    if strict:
+        decoded = require_usable(decoded)
     rows = explode_items(decoded, ["request_ids"], usable_only=True).select(
         "request_ids", "item_no", *landing_fields(F.col("item")))
     quarantine = decoded.where(F.col("reason").isNotNull()).select("request_ids", "response_id", "reason")
