@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions import count_value
 from vidlake.schemas import LANDING_COLUMNS
+from vidlake.sinks.workspace import cut_lineage
 
 # Columns after loaded_at that break remaining ties, in table order.
 TIE_COLUMNS = ["title", "publishedAt", "duration", "viewCount", "likeCount", "commentCount", "channel_id"]
@@ -263,6 +264,10 @@ def merge_scd2(history: DataFrame, new_landing: DataFrame) -> DataFrame:
     day rows, so an unchanged value extends it and a change closes it.  Closed
     versions are carried over untouched.
     """
+    # The history is read by two branches that are joined and unioned again;
+    # a materialized input keeps the optimizer from mixing up their columns
+    # when the history is itself a computed (windowed) DataFrame.
+    history = cut_lineage(history)
     new_days = day_rows(new_landing, by_video_partitioning=True).select(
         "video_id", "snapshot_date", "title", "duration", F.lit(1).alias("weight"))
     touched = new_days.select("video_id").distinct()
