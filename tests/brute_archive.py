@@ -224,3 +224,128 @@ def extract(tables_dir: str, run_date):
         else:
             rows.extend(out)
     return rows, failures
+
+
+def unique_items(video_batches: pd.DataFrame) -> dict:
+    """video_id -> (item, fetched_at, response_id, item_no) from usable responses, latest first."""
+    best = {}
+    for (rid,), row in latest_ok(video_batches, ["request_ids"]).items():
+        reason, its = video_reason(row)
+        if reason is not None:
+            continue
+        for i, it in enumerate(its):
+            vid = text(it, "id")
+            rank = (row.fetched_at, row.response_id, -i)
+            if vid not in best or rank > best[vid][0]:
+                best[vid] = (rank, it)
+    return {vid: it for vid, (rank, it) in best.items()}
+
+
+def digits(v):
+    return int(v) if isinstance(v, str) and DIGITS.fullmatch(v) else None
+
+
+def category_totals(video_batches, categories):
+    names = dict(zip(categories["category_id"], categories["title"]))
+    out = {}
+    for vid, it in unique_items(video_batches).items():
+        cat = text(it, "snippet", "categoryId")
+        vids, views = out.get(cat, (set(), 0))
+        vids.add(vid)
+        out[cat] = (vids, views + (digits(text(it, "statistics", "viewCount")) or 0))
+    return [(c, names.get(c), len(v), n) for c, (v, n) in out.items()]
+
+
+def tag_counts(video_batches):
+    out = {}
+    for vid, it in unique_items(video_batches).items():
+        tags = get(it, "snippet", "tags")
+        if not isinstance(tags, list):
+            continue
+        norm = {t.strip().lower() for t in tags if isinstance(t, str)} - {""}
+        for t in norm:
+            vids, chans = out.setdefault(t, (set(), set()))
+            vids.add(vid)
+            chans.add(text(it, "snippet", "channelId"))
+    return [(t, len(v), len({c for c in ch if c is not None})) for t, (v, ch) in out.items()]
+
+
+def duplicates(walked):
+    out = {}
+    for pl, vid_pos in ((pl, (vid, i)) for pl, i, vid in positions(walked)):
+        out.setdefault((pl, vid_pos[0]), []).append(vid_pos[1])
+    return [(pl, vid, len(p), min(p), max(p)) for (pl, vid), p in out.items() if len(p) >= 2]
+
+
+def unreturned(walked, video_batches):
+    chosen = latest_ok(video_batches, ["request_ids"])
+    out = []
+    for pl, (complete, _, _, _, ids, _) in walked.items():
+        if not complete:
+            continue
+        for b in range(0, len(ids), 50):
+            key = ",".join(x or "" for x in ids[b:b + 50])
+            row = chosen.get((key,))
+            if row is None:
+                continue
+            v = parse_object(row.body)
+            if v is None:
+                continue
+            returned = {text(it, "id") for it in items(v)}
+            out.extend((pl, b + i, vid, b // 50) for i, vid in enumerate(ids[b:b + 50]) if vid not in returned)
+    return out
+
+
+def resolved_channels(channel_responses):
+    """channel_id -> (playlist_id from the latest resolving lookup, set of handles)."""
+    out = {}
+    for h, (cid, pid, err, rank) in uploads(channel_responses).items():
+        if err is None:
+            cur = out.get(cid)
+            if cur is None or rank > cur[0]:
+                out[cid] = (rank, pid, (cur[2] if cur else set()))
+            out[cid][2].add(h)
+    return {c: (pid, hs) for c, (_, pid, hs) in out.items()}
+
+
+def budget(tables_dir):
+    ch = load(tables_dir, "channel_responses")
+    pages = load(tables_dir, "playlist_pages")
+    vids = load(tables_dir, "video_batches")
+    walked = walk(pages)
+    page_rows = pages.groupby(["playlist_id", pages["page_token"].fillna("<null-token>")]).size().to_dict()
+    vid_rows = vids.groupby("request_ids").size().to_dict()
+    ch_rows = ch.groupby("request_handle").size().to_dict()
+    batch_keys = {}
+    for pl, b, key, _ in batches(walked):
+        batch_keys.setdefault(pl, set()).add(key)
+    out = []
+    for cid, (pid, hs) in resolved_channels(ch).items():
+        _, reason, n_pages, listed, ids, reached = walked.get(pid, (False, "missing_page", 0, 0, [], {None}))
+        reached = set(reached)
+        stored = sum(ch_rows.get(h, 0) for h in hs)
+        stored += sum(page_rows.get((pid, "<null-token>" if t is None else t), 0) for t in reached)
+        stored += sum(vid_rows.get(k, 0) for k in batch_keys.get(pid, ()))
+        out.append((cid, len(hs), n_pages, listed, len(hs) + n_pages + -(-listed // 50), stored))
+    return out
+
+
+def directory(tables_dir):
+    ch = load(tables_dir, "channel_responses")
+    vb = load(tables_dir, "video_batches")
+    land = load(tables_dir, "landing_videos")
+    chosen = latest_ok(vb, ["request_ids"])
+    meta = {}
+    for (rid,), row in chosen.items():
+        reason, its = video_reason(row)
+        if reason is None:
+            for i, it in enumerate(its):
+                meta.setdefault(text(it, "id"), []).append(((row.fetched_at, row.response_id, -i), it))
+    best = {vid: max(v, key=lambda x: x[0]) for vid, v in meta.items()}
+    out = []
+    for cid, (pid, hs) in resolved_channels(ch).items():
+        mine = [(rank, it) for vid, (rank, it) in best.items() if text(it, "snippet", "channelId") == cid]
+        title = text(max(mine, key=lambda x: x[0])[1], "snippet", "channelTitle") if mine else None
+        landed = land[land["channel_id"] == cid]["video_id"].nunique()
+        out.append((cid, pid, sorted(hs), title, len(mine), landed))
+    return out
