@@ -188,15 +188,23 @@ def launch_performance(landing: DataFrame) -> DataFrame:
 
 
 def late_arrivals(landing: DataFrame) -> DataFrame:
-    """Per channel and date: how late the rows were landed after 00:00 UTC of the date."""
+    """Per channel and date: how late the rows were landed after 00:00 UTC of the date.
+
+    Two levels of plain aggregation: first per load (``loaded_at``), which
+    collapses a day's rows to its few loads map-side, then per channel and date,
+    where counting loads is a row count.  No distinct-aggregate expansion.
+    """
     delay = F.unix_micros("loaded_at") - day_start_micros("snapshot_date")
-    return landing.groupBy("channel_id", "snapshot_date").agg(
-        F.count("*").alias("rows"),
-        F.count_if(delay > F.lit(24 * MICROS_PER_HOUR)).alias("late_rows"),
-        (F.max(delay) / F.lit(MICROS_PER_HOUR)).alias("max_delay_hours"),
+    per_load = landing.groupBy("channel_id", "snapshot_date", "loaded_at").agg(
+        F.count("*").alias("rows"), F.first(delay).alias("delay"))
+    return per_load.groupBy("channel_id", "snapshot_date").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("delay") > F.lit(24 * MICROS_PER_HOUR), F.col("rows"))), F.lit(0))
+        .alias("late_rows"),
+        (F.max("delay") / F.lit(MICROS_PER_HOUR)).alias("max_delay_hours"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.count_distinct("loaded_at").alias("loads"),
+        F.count("*").alias("loads"),
     )
 
 

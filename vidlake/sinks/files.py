@@ -61,6 +61,13 @@ class HadoopFs:
         finally:
             out.close()
 
+    def write_bytes(self, p: str, data: bytes) -> None:
+        out = self._fs.create(self.path(p), True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self.path(p))
         try:
