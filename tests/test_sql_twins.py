@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file returns the same rows as that SQL in DuckDB."""
+"""Each job with a SQL file returns the same rows as that SQL in DuckDB."""
 
 import os
 

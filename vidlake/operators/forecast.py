@@ -94,6 +94,7 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: in
 
     by_channel = robust(points, ["channel_id", "age_bucket"], "c")
     by_age = robust(points, ["age_bucket"], "a")
+    # One row per age bucket: at most about 20 (doubling buckets of days), so it is broadcast.
     scored = points.join(by_channel, ["channel_id", "age_bucket"]).join(F.broadcast(by_age), "age_bucket")
     use_channel = F.col("c_n") >= min_support
     center = F.when(use_channel, F.col("c_med")).otherwise(F.col("a_med"))

@@ -26,7 +26,7 @@ def export_staged_csv(
     Rows are sorted by every column in output order, nulls first, so reruns give
     identical bytes.  Returns the file read back.
     """
-    target = target_path or f"{work_dir(spark, 'export')}/youtube-staged.csv"
+    target = target_path or f"{work_dir(spark, 'export')}/staged-narrow.csv"
     staged = staging.stage_narrow(landing(spark, tables_dir), snapshot_date)
     order = [F.col(c).asc_nulls_first() for c in STAGED_NARROW_COLUMNS]
     path = csv_sink.export_single_csv(staged, target, header=True, order_by=order)

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state, one ``.sql`` file per job.
+"""SQL statements of the jobs whose result SQL can state, one ``.sql`` file per job.
 
 Each file is written for DuckDB over the same tables registered as views under
 their table names; the tests compare each job with its file.
