@@ -150,3 +150,26 @@ def test_run_vs_last_snapshot(spark, tables):
             status = "both" if in_run and in_last else ("new" if in_run else "gone")
             want.append((cid, v, status, last_date, run.get((cid, v)), last[v][1] if in_last else None))
     assert spark_rows(ar.run_vs_last_snapshot(spark, tables)) == normalize(want)
+
+
+def test_category_daily_views(spark, tables):
+    from tests.compare import duck, duck_rows
+
+    cats = {vid: brute.text(it, "snippet", "categoryId")
+            for vid, it in brute.unique_items(brute.load(tables, "video_batches")).items()}
+    con = duck(tables)
+    con.execute("CREATE TABLE video_category (video_id VARCHAR, category_id VARCHAR)")
+    con.executemany("INSERT INTO video_category VALUES (?, ?)", list(cats.items()))
+    sql = """
+    WITH day AS (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, snapshot_date ORDER BY loaded_at DESC,
+        title DESC NULLS LAST, publishedAt DESC NULLS LAST, duration DESC NULLS LAST, viewCount DESC NULLS LAST,
+        likeCount DESC NULLS LAST, commentCount DESC NULLS LAST, channel_id DESC NULLS LAST) rn
+        FROM landing_videos) WHERE rn = 1)
+    SELECT vc.category_id, c.title, d.snapshot_date, count(*) AS videos,
+      CAST(coalesce(sum(CASE WHEN regexp_full_match(d.viewCount, '[0-9]+') THEN TRY_CAST(d.viewCount AS BIGINT) END), 0)
+           AS BIGINT) AS views
+    FROM day d LEFT JOIN video_category vc USING (video_id) LEFT JOIN categories c ON c.category_id = vc.category_id
+    GROUP BY 1, 2, 3
+    """
+    assert spark_rows(ar.category_daily_views(spark, tables)) == duck_rows(con, sql)

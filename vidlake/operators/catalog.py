@@ -107,3 +107,22 @@ def channel_directory(channel_responses: DataFrame, video_batches: DataFrame, la
             F.coalesce("landed_videos", F.lit(0)).alias("landed_videos"),
         )
     )
+
+
+def category_daily_views(landing: DataFrame, video_batches: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category and snapshot date: landed videos (day rows) and their total views.
+
+    A video's category is ``snippet.categoryId`` of its archived item; videos
+    the archive never returned fall under a null category.  The join is on
+    ``video_id`` (no hot key); the fixed-size category list is broadcast.
+    """
+    from vidlake.operators.snapshots import day_rows, with_counts
+
+    days = with_counts(day_rows(landing)).select("video_id", "snapshot_date", "views")
+    category_of = unique_video_items(video_batches).select(
+        "video_id", text_at(F.col("item"), "$.snippet.categoryId").alias("category_id"))
+    totals = days.join(category_of, "video_id", "left").groupBy("category_id", "snapshot_date").agg(
+        F.count("*").alias("videos"), F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
+    names = F.broadcast(categories.select("category_id", "title"))
+    return totals.join(names, "category_id", "left").select(
+        "category_id", "title", "snapshot_date", "videos", "views")

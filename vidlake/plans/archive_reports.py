@@ -160,3 +160,10 @@ def run_vs_last_snapshot(spark: SparkSession, tables_dir: str, run_date: str = R
     """Videos of the archived run against each channel's latest landed snapshot."""
     rows = _extract(spark, tables_dir, run_date).rows
     return extraction.run_vs_last_snapshot(rows, landing(spark, tables_dir))
+
+
+def category_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed videos and views per category and snapshot date, categories from archived items."""
+    return catalog.category_daily_views(
+        landing(spark, tables_dir), read_table(spark, tables_dir, "video_batches"),
+        read_table(spark, tables_dir, "categories"))
