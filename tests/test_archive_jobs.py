@@ -9,6 +9,7 @@ from tests import brute_archive as brute
 from tests.compare import normalize, spark_rows
 from tests.conftest import data_dir
 from vidlake.plans import archive_reports as ar
+from vidlake.plans import table_jobs
 
 SCALES = ["sf0.01", "odd"]
 
@@ -55,8 +56,8 @@ def test_flatten_video_batches(spark, tables):
 
 def test_extract_landing_and_failures(spark, tables):
     rows, failures = brute.extract(tables, dt.date(2026, 10, 1))
-    assert spark_rows(ar.extract_landing(spark, tables)) == normalize(rows)
-    assert spark_rows(ar.extract_failures(spark, tables)) == normalize(failures)
+    assert spark_rows(table_jobs.extract_landing(spark, tables)) == normalize(rows)
+    assert spark_rows(table_jobs.extract_failures(spark, tables)) == normalize(failures)
 
 
 def test_duplicate_listings(spark, tables):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalize, spark_rows
 from tests.conftest import data_dir
 from vidlake.operators import snapshots, staging
-from vidlake.plans import file_jobs
+from vidlake.plans import file_jobs, table_jobs
 from vidlake.schemas import LANDING_DDL, STAGED_NARROW_COLUMNS
 from vidlake.sinks import csv as csv_sink
 from vidlake.sinks.tables import replace_partitions
@@ -151,7 +151,7 @@ def test_rewrite_deduplicated_touches_only_changed_dates(spark, tables, tmp_out)
     land = landing(spark, tables)
     replace_partitions(land, target)
     before = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("snap")}
-    back = file_jobs.rewrite_deduplicated(spark, tables, target)
+    back = table_jobs.dedupe_landing(spark, tables, target)
     assert spark_rows(back) == spark_rows(snapshots.day_rows(land))
     after = {d: sorted(os.listdir(os.path.join(target, d))) for d in os.listdir(target) if d.startswith("snap")}
     counts = {r[0].isoformat(): (r[1], r[2]) for r in land.groupBy("snapshot_date").agg(
@@ -161,3 +161,29 @@ def test_rewrite_deduplicated_touches_only_changed_dates(spark, tables, tmp_out)
         raw, distinct = counts[day]
         if raw == distinct:
             assert before[d] == after[d]
+
+
+def test_table_jobs_rerun_changes_nothing(spark, tables, tmp_out):
+    land = landing(spark, tables)
+    state = table_jobs.upsert_video_latest(spark, tables, os.path.join(tmp_out, "latest"))
+    assert spark_rows(state) == spark_rows(snapshots.upsert_latest_state(land))
+    again = table_jobs.upsert_video_latest(spark, tables, os.path.join(tmp_out, "latest"))
+    assert spark_rows(again) == spark_rows(state)
+    hist = table_jobs.scd2_video_history(spark, tables, os.path.join(tmp_out, "hist"))
+    assert spark_rows(hist) == spark_rows(snapshots.scd2_history(land))
+    assert spark_rows(table_jobs.scd2_video_history(spark, tables, os.path.join(tmp_out, "hist"))) == \
+        spark_rows(hist)
+
+
+def test_validation_writes_quarantine_and_clean_rows(spark, tables, tmp_out):
+    out = os.path.join(tmp_out, "val")
+    quarantine = table_jobs.landing_row_validation(spark, tables, out)
+    clean = spark.read.parquet(f"{out}/validated")
+    assert quarantine.count() + clean.count() == landing(spark, tables).count()
+    verdicts = table_jobs.response_validation(spark, tables, os.path.join(tmp_out, "rv"))
+    bad = spark.read.parquet(os.path.join(tmp_out, "rv", "quarantine"))
+    assert bad.count() == verdicts.where("NOT json_ok OR fields_ok = false").count()
+    store = os.path.join(tmp_out, "chosen")
+    chosen = table_jobs.latest_responses(spark, tables, store)
+    stored = spark.read.parquet(f"{store}/store/video_batches")
+    assert stored.count() == chosen.where("source = 'videos' AND ok").count()

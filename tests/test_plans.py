@@ -4,7 +4,9 @@ import os
 import re
 
 from tests.conftest import data_dir
+from vidlake.operators import staging
 from vidlake.plans import landing_reports as lr
+from vidlake.sources.tables import landing
 
 
 def _plan(df) -> str:
@@ -33,11 +35,11 @@ def test_per_video_history_shuffles_once(spark):
 
 
 def test_staging_filter_reaches_the_scan(spark):
-    plan = _plan(lr.stage_wide(spark, _tables()))
+    plan = _plan(staging.stage_wide(landing(spark, _tables())))
     assert "StringStartsWith(duration,PT)" in plan
     assert "Exchange" not in plan
 
 
 def test_latest_date_is_a_pushed_scan_filter(spark):
-    plan = _plan(lr.stage_narrow(spark, _tables()))
+    plan = _plan(staging.stage_narrow(landing(spark, _tables())))
     assert "EqualTo(snapshot_date,ScalarSubquery" in plan

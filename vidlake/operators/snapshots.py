@@ -301,32 +301,44 @@ def upsert_latest_state(landing: DataFrame) -> DataFrame:
 
 
 STATE_COLUMNS = TIE_COLUMNS + ["loaded_at", "last_date"]
+STATE_DDL = (
+    "video_id STRING, title STRING, publishedAt STRING, duration STRING, viewCount STRING, "
+    "likeCount STRING, commentCount STRING, channel_id STRING, loaded_at TIMESTAMP, last_date DATE, "
+    "first_seen DATE, snapshots INT"
+)
 
 
-def merge_latest_state(current: DataFrame | None, landing_batch: DataFrame) -> DataFrame:
+def merge_latest_state(current: DataFrame | None, landing_batch: DataFrame, reduced: bool = False) -> DataFrame:
     """Merge landing rows of one or more dates into a current-state table by ``video_id``.
 
     Only batch dates later than a video's stored ``last_date`` are applied; dates
     at or before it were merged already, so re-applying a date changes nothing.
     A video present in the batch takes its latest new day row, nulls included.
+
+    The stored state is read once (one full outer join with each video's batch
+    day rows, gathered into an array of at most one entry per batch date), so
+    chained merges grow the plan linearly.  With ``reduced`` the batch is
+    already day rows (one per video and date).
     """
-    days = day_rows(landing_batch, by_video_partitioning=True)
+    spark = landing_batch.sparkSession
     if current is None:
-        return _state_from_days(days)
-    stored = current.select("video_id", F.col("last_date").alias("_stored_last"))
-    fresh = (
-        days.join(stored, "video_id", "left")
-        .where(F.col("_stored_last").isNull() | (F.col("snapshot_date") > F.col("_stored_last")))
-        .drop("_stored_last")
-    )
-    new = _state_from_days(fresh).alias("n")
-    cur = current.alias("c")
-    joined = cur.join(new, F.col("c.video_id") == F.col("n.video_id"), "full_outer")
-    take_new = F.col("n.video_id").isNotNull()
+        current = spark.createDataFrame([], STATE_DDL)
+    days = landing_batch if reduced else day_rows(landing_batch, by_video_partitioning=True)
+    batch = days.groupBy("video_id").agg(
+        F.collect_list(F.struct("snapshot_date", "loaded_at", *TIE_COLUMNS)).alias("_days"))
+    stored = current.select(
+        "video_id", F.struct(*STATE_COLUMNS, "first_seen", "snapshots").alias("_st"))
+    joined = stored.join(batch, "video_id", "full_outer")
+    fresh = F.filter("_days", lambda d: F.col("_st").isNull() | (d["snapshot_date"] > F.col("_st.last_date")))
+    joined = joined.withColumn("_fresh", fresh).withColumn("_n", F.coalesce(F.size("_fresh"), F.lit(0)))
+    best = F.array_max("_fresh")
+    take_new = F.col("_n") > 0
+    new_values = {c: best[c] for c in TIE_COLUMNS + ["loaded_at"]}
+    new_values["last_date"] = best["snapshot_date"]
     return joined.select(
-        F.coalesce(F.col("n.video_id"), F.col("c.video_id")).alias("video_id"),
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in STATE_COLUMNS],
-        F.least(F.col("c.first_seen"), F.col("n.first_seen")).alias("first_seen"),
-        (F.coalesce(F.col("c.snapshots"), F.lit(0)) + F.coalesce(F.col("n.snapshots"), F.lit(0)))
-        .cast("int").alias("snapshots"),
+        "video_id",
+        *[F.when(take_new, new_values[c]).otherwise(F.col(f"_st.{c}")).alias(c) for c in STATE_COLUMNS],
+        F.least(F.col("_st.first_seen"), F.array_min(F.transform("_fresh", lambda d: d["snapshot_date"])))
+        .alias("first_seen"),
+        (F.coalesce(F.col("_st.snapshots"), F.lit(0)) + F.col("_n")).cast("int").alias("snapshots"),
     )

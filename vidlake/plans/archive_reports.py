@@ -86,20 +86,12 @@ def unreturned_video_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def response_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict per archived response row on status, JSON validity and required fields."""
-    return audit.response_validation(_archives(spark, tables_dir))
-
 
 def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived fetch outcomes per endpoint, UTC hour and HTTP status."""
     return audit.fetch_error_summary(_archives(spark, tables_dir))
 
 
-def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored response answering each archived request, with its attempt count."""
-    return audit.chosen_responses(_archives(spark, tables_dir))
-
 
 def decode_video_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable archived video item in typed columns beyond the landing fields."""
@@ -140,14 +132,6 @@ def _extract(spark: SparkSession, tables_dir: str, run_date: str) -> extraction.
     )
 
 
-def extract_landing(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """The run's landing rows: every listed handle extracted against the archive."""
-    return _extract(spark, tables_dir, run_date).rows
-
-
-def extract_failures(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    """Handles whose extraction produced no rows, with the stage and reason of the first failure."""
-    return _extract(spark, tables_dir, run_date).failures
 
 
 def request_budget(spark: SparkSession, tables_dir: str) -> DataFrame:

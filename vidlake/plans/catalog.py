@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import inspect
 
-from vidlake.plans import archive_reports, file_jobs, landing_reports, streaming_jobs
+from vidlake.plans import archive_reports, file_jobs, landing_reports, streaming_jobs, table_jobs
 
 JOBS = {}
-for _module in (landing_reports, archive_reports, file_jobs, streaming_jobs):
+for _module in (landing_reports, archive_reports, file_jobs, streaming_jobs, table_jobs):
     for _name, _fn in inspect.getmembers(_module, inspect.isfunction):
         if _fn.__module__ == _module.__name__ and not _name.startswith("_"):
             JOBS[_name] = _fn

@@ -40,12 +40,6 @@ def landing_csv_roundtrip(spark: SparkSession, tables_dir: str, root: str | None
     return csv_sink.read_landing(spark, out)
 
 
-def stage_wide_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write the wide staging of all landed rows as the staged table, replacing it."""
-    out = target or work_dir(spark, "staged-wide")
-    replace_partitions(staging.stage_wide(landing(spark, tables_dir)), out)
-    return spark.read.parquet(out).select(*STAGED_WIDE_COLUMNS)
-
 
 def incremental_stage_by_date(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_dates: int | None = None
@@ -84,19 +78,3 @@ def incremental_stage_by_date(
     if not fs.exists(staged_path):
         return spark.createDataFrame([], staging.stage_wide(land).schema)
     return spark.read.parquet(staged_path).select(*STAGED_WIDE_COLUMNS)
-
-
-def rewrite_deduplicated(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """Rewrite a date-partitioned landing table with one row per video and date.
-
-    Only dates whose rows change (repeated rows or superseded loads) are
-    rewritten; the other partitions are left untouched.
-    """
-    land = landing(spark, tables_dir)
-    days = snapshots.day_rows(land)
-    raw_counts = land.groupBy("snapshot_date").count()
-    kept_counts = days.groupBy("snapshot_date").agg(F.count("*").alias("kept"))
-    changed = raw_counts.join(kept_counts, "snapshot_date").where(F.col("count") != F.col("kept")).select(
-        "snapshot_date")
-    replace_partitions(days.join(changed, "snapshot_date", "left_semi"), target)
-    return spark.read.parquet(target).select(*LANDING_COLUMNS)

@@ -88,10 +88,6 @@ def launch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.launch_performance(landing(spark, tables_dir))
 
 
-def scd2_video_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type-2 history of each video's title and duration with validity dates."""
-    return snapshots.scd2_history(landing(spark, tables_dir))
-
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and date: how late its snapshot rows were landed."""
@@ -113,14 +109,6 @@ def approx_view_quantiles_by_date(spark: SparkSession, tables_dir: str) -> DataF
     return metrics.approx_view_quantiles_by_date(landing(spark, tables_dir))
 
 
-def stage_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed rows with time-only durations, plus hours, minutes, seconds, total."""
-    return staging.stage_wide(landing(spark, tables_dir))
-
-
-def stage_narrow(spark: SparkSession, tables_dir: str, snapshot_date=None) -> DataFrame:
-    """One snapshot date (default: latest) in the eight narrow staged columns."""
-    return staging.stage_narrow(landing(spark, tables_dir), snapshot_date)
 
 
 def duration_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,24 +126,8 @@ def landing_staging_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     return staging.landing_staging_reconcile(landing(spark, tables_dir))
 
 
-def malformed_published_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing rows whose publishedAt is missing or not a strict UTC timestamp."""
-    return validation.malformed_published_at(landing(spark, tables_dir))
-
-
-def landing_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing rows breaking format rules, with the names of the broken rules."""
-    return validation.quarantined_landing_rows(landing(spark, tables_dir))
-
-
-def dedupe_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per video and snapshot date: repeats and superseded loads removed."""
-    return snapshots.day_rows(landing(spark, tables_dir))
 
 
-def upsert_video_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state per video: its latest day row, first date and dates seen."""
-    return snapshots.upsert_latest_state(landing(spark, tables_dir))
 
 
 def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
