@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import normalize, spark_rows
+from tests.compare import spark_rows
 from tests.conftest import data_dir
-from vidlake.operators import snapshots, staging
+from vidlake.operators import snapshots, staging, validation
 from vidlake.plans import file_jobs, table_jobs
 from vidlake.schemas import LANDING_DDL, STAGED_NARROW_COLUMNS
 from vidlake.sinks import csv as csv_sink
@@ -178,8 +178,9 @@ def test_table_jobs_rerun_changes_nothing(spark, tables, tmp_out):
 def test_validation_writes_quarantine_and_clean_rows(spark, tables, tmp_out):
     out = os.path.join(tmp_out, "val")
     quarantine = table_jobs.landing_row_validation(spark, tables, out)
-    clean = spark.read.parquet(f"{out}/validated")
+    clean = table_jobs.validated_rows(spark, out)
     assert quarantine.count() + clean.count() == landing(spark, tables).count()
+    assert spark_rows(clean) == spark_rows(validation.clean_landing_rows(landing(spark, tables)))
     verdicts = table_jobs.response_validation(spark, tables, os.path.join(tmp_out, "rv"))
     bad = spark.read.parquet(os.path.join(tmp_out, "rv", "quarantine"))
     assert bad.count() == verdicts.where("NOT json_ok OR fields_ok = false").count()

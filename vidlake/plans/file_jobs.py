@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.operators import snapshots, staging
-from vidlake.schemas import LANDING_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_NARROW_DDL, STAGED_WIDE_COLUMNS
+from vidlake.operators import staging
+from vidlake.schemas import STAGED_NARROW_COLUMNS, STAGED_NARROW_DDL, STAGED_WIDE_COLUMNS
 from vidlake.sinks import csv as csv_sink
 from vidlake.sinks.files import HadoopFs
 from vidlake.sinks.tables import append_table, replace_partitions

@@ -18,7 +18,7 @@ from vidlake.operators.responses import REQUEST_KEYS, latest_ok
 from vidlake.schemas import LANDING_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
 from vidlake.sinks.csv import write_landing_date
 from vidlake.sinks.files import HadoopFs
-from vidlake.sinks.tables import replace_partitions, write_table
+from vidlake.sinks.tables import replace_partitions, write_partitioned, write_table
 from vidlake.sinks.workspace import cut_lineage, work_dir
 from vidlake.sources.tables import landing, read_table
 
@@ -40,8 +40,7 @@ def stage_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
     The table is replaced whole and partitioned by ``snapshot_date``.
     """
     out = _out(spark, target, "staged-wide")
-    staged = staging.stage_wide(landing(spark, tables_dir))
-    staged.write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
+    write_partitioned(staging.stage_wide(landing(spark, tables_dir)), out, "snapshot_date")
     return spark.read.parquet(out).select(*STAGED_WIDE_COLUMNS)
 
 
@@ -77,14 +76,24 @@ def dedupe_landing(spark: SparkSession, tables_dir: str, target: str | None = No
 def landing_row_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine landing rows that break format rules; pass the others on unchanged.
 
-    Writes ``quarantine`` (rows with the names of their broken rules) and
-    ``validated`` (the clean rows, partitioned by date); returns the quarantine.
+    One pass over landing writes ``checked``, partitioned by ``status`` and
+    date: ``status=quarantine`` holds the rows with the names of their broken
+    rules, ``status=validated`` the clean rows, read back unchanged by
+    ``validated_rows``.  Returns the quarantine.
     """
     out = _out(spark, out_dir, "landing-validation")
-    land = landing(spark, tables_dir)
-    write_table(validation.quarantined_landing_rows(land), f"{out}/quarantine")
-    replace_partitions(validation.clean_landing_rows(land), f"{out}/validated")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = validation.landing_rule_checks(landing(spark, tables_dir)).withColumn(
+        "status", F.when(F.size("failed") == 0, F.lit("validated")).otherwise(F.lit("quarantine")))
+    write_partitioned(checked, f"{out}/checked", "status", "snapshot_date")
+    rows = spark.read.parquet(f"{out}/checked")
+    return rows.where(F.col("status") == "quarantine").select(
+        "video_id", "channel_id", "snapshot_date", "loaded_at", "failed")
+
+
+def validated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean landing rows written by ``landing_row_validation``, unchanged."""
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/checked")
+    return rows.where(F.col("status") == "validated").select(*LANDING_COLUMNS)
 
 
 def malformed_published_at(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
