@@ -77,8 +77,11 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: in
         "video_id", "channel_id", "snapshot_date", "publishedAt", "views",
         ((F.col("views") - F.lag("views").over(w)) / F.datediff("snapshot_date", prev_date)).alias("per_day"),
     ).where(F.col("per_day").isNotNull())
-    published = parse_utc_timestamp("publishedAt")
-    age = F.datediff("snapshot_date", F.to_date(published))
+    # The UTC date is the text's first ten characters (valid texts only), not
+    # a conversion of the timestamp, which would follow the session zone.
+    published_day = F.when(parse_utc_timestamp("publishedAt").isNotNull(),
+                           F.to_date(F.substring("publishedAt", 1, 10)))
+    age = F.datediff("snapshot_date", published_day)
     # Read by four aggregations and the scoring join: materialized once.
     points = cut_lineage(growth.withColumn("age_days", age).where(F.col("age_days").isNotNull()).withColumns({
         "age_bucket": F.floor(F.log2(F.greatest(F.col("age_days"), F.lit(0)) + 1)).cast("int"),
