@@ -4,9 +4,9 @@ Landing may hold a video twice on a date: repeated rows, and a day's run
 landed again hours later with other counters.  The *day row* of a
 ``(video_id, snapshot_date)`` is its row with the greatest ``loaded_at``;
 remaining ties go to the row greatest in its other values compared left to
-right in table order (code-point order, nulls lowest).  That is exactly the
-maximum of a struct of those columns, which Spark aggregates with a map-side
-partial step, so repeated rows collapse before the shuffle.
+right in table order (code-point order, nulls lowest).  It is picked with
+``row_number() = 1`` over that order, which Spark limits map-side, so
+repeated rows collapse before the shuffle.
 
 Per-video steps that follow a day-row reduction ask for ``by_video=True``:
 the landing rows are hash-partitioned on ``video_id`` once, and both the
@@ -29,9 +29,20 @@ TIE_COLUMNS = ["title", "publishedAt", "duration", "viewCount", "likeCount", "co
 COUNTERS = {"views": "viewCount", "likes": "likeCount", "comments": "commentCount"}
 
 
-def _unpack(df: DataFrame, packed: str, keys: list[str]) -> DataFrame:
-    cols = [F.col(k) if k in keys else F.col(f"{packed}.{k}").alias(k) for k in LANDING_COLUMNS]
-    return df.select(*cols)
+def _first_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each ``keys`` group under ``order``.
+
+    ``row_number() = 1`` lets Spark cut every partition to one row per group
+    before the shuffle (a partial window-group limit), so repeated rows and
+    superseded loads collapse map-side.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*LANDING_COLUMNS)
+
+
+def _ties_desc() -> list[Column]:
+    # Greatest values first, nulls lowest (so last), compared left to right.
+    return [F.col(c).desc_nulls_last() for c in TIE_COLUMNS]
 
 
 def by_video(landing: DataFrame) -> DataFrame:
@@ -42,32 +53,23 @@ def by_video(landing: DataFrame) -> DataFrame:
 def day_rows(landing: DataFrame, by_video_partitioning: bool = False) -> DataFrame:
     """Reduce landing to its day rows: one per ``(video_id, snapshot_date)``, ten columns."""
     src = by_video(landing) if by_video_partitioning else landing
-    best = F.max(F.struct("loaded_at", *TIE_COLUMNS)).alias("_best")
-    reduced = src.groupBy("video_id", "snapshot_date").agg(best)
-    return _unpack(reduced, "_best", ["video_id", "snapshot_date"])
+    return _first_by(src, ["video_id", "snapshot_date"], [F.col("loaded_at").desc(), *_ties_desc()])
 
 
 def latest_rows(landing: DataFrame) -> DataFrame:
     """Each video's day row on its greatest snapshot date: one row per ``video_id``."""
-    best = F.max(F.struct("snapshot_date", "loaded_at", *TIE_COLUMNS)).alias("_best")
-    reduced = landing.groupBy("video_id").agg(best)
-    return _unpack(reduced, "_best", ["video_id"])
+    order = [F.col("snapshot_date").desc(), F.col("loaded_at").desc(), *_ties_desc()]
+    return _first_by(landing, ["video_id"], order)
 
 
 def first_rows(landing: DataFrame) -> DataFrame:
     """Each video's row with the smallest ``loaded_at``; ties to the greatest values.
 
-    The order is mixed (smallest time, greatest values), so the time is negated
-    inside the struct and the maximum is taken.
+    Remaining ties compare the values left to right in table order, which puts
+    ``snapshot_date`` after ``channel_id``.
     """
-    best = F.max(
-        F.struct(
-            (-F.unix_micros("loaded_at")).alias("neg_loaded"),
-            *TIE_COLUMNS, "snapshot_date", "loaded_at",
-        )
-    ).alias("_best")
-    reduced = landing.groupBy("video_id").agg(best)
-    return _unpack(reduced, "_best", ["video_id"])
+    order = [F.col("loaded_at").asc(), *_ties_desc(), F.col("snapshot_date").desc()]
+    return _first_by(landing, ["video_id"], order)
 
 
 def with_counts(df: DataFrame) -> DataFrame:
