@@ -188,3 +188,14 @@ def test_validation_writes_quarantine_and_clean_rows(spark, tables, tmp_out):
     chosen = table_jobs.latest_responses(spark, tables, store)
     stored = spark.read.parquet(f"{store}/store/video_batches")
     assert stored.count() == chosen.where("source = 'videos' AND ok").count()
+
+
+def test_malformed_line_fails_the_read(spark, tmp_out):
+    folder = os.path.join(tmp_out, "broken", "snapshot_date=2026-09-17")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w") as f:
+        f.write("video_id,title,publishedAt,duration,viewCount,likeCount,commentCount,channel_id,loaded_at\n")
+        # A made-up row with one field too many.
+        f.write("vid,t,2026-01-01T00:00:00Z,PT1M,1,1,1,UCx,2026-09-17T01:00:00.000000Z,extra\n")
+    with pytest.raises(Exception):
+        csv_sink.read_landing(spark, os.path.join(tmp_out, "broken")).collect()
