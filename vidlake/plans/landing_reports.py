@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.operators import metrics, snapshots, staging
+from vidlake.operators import forecast, metrics, snapshots, staging
 from vidlake.sources.tables import landing
 
 
@@ -132,13 +132,9 @@ def landing_staging_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's forecast view count at the next daily snapshot."""
-    from vidlake.operators.forecast import view_forecast as forecast
-
-    return forecast(landing(spark, tables_dir))
+    return forecast.view_forecast(landing(spark, tables_dir))
 
 
 def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day view growth far from what the video's channel and age predict."""
-    from vidlake.operators.forecast import growth_anomalies as anomalies
-
-    return anomalies(landing(spark, tables_dir))
+    return forecast.growth_anomalies(landing(spark, tables_dir))

@@ -38,7 +38,7 @@ def stream_dedupe_landing(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = _out(spark, out_dir, "stream-dedupe")
     stream = ls.read_landing_stream(spark, source or _source(tables_dir))
     ls.dedupe_landing_stream(stream, out, f"{out}/_checkpoint")
-    result = ls.read_table(spark, out, LANDING_COLUMNS)
+    result = ls.read_result_table(spark, out, LANDING_COLUMNS)
     return result if result is not None else spark.createDataFrame([], LANDING_DDL)
 
 
@@ -49,7 +49,7 @@ def streaming_channel_daily_totals(spark: SparkSession, tables_dir: str, out_dir
     stream = ls.read_landing_stream(spark, source or _source(tables_dir))
     ls.channel_totals_stream(stream, out, f"{out}/_checkpoint")
     cols = ["channel_id", "snapshot_date", "videos", "views", "likes", "comments"]
-    result = ls.read_table(spark, out, cols)
+    result = ls.read_result_table(spark, out, cols)
     return result if result is not None else spark.createDataFrame(
         [], "channel_id STRING, snapshot_date DATE, videos BIGINT, views BIGINT, likes BIGINT, comments BIGINT")
 

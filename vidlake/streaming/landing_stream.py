@@ -136,7 +136,8 @@ def read_staged(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*STAGED_WIDE_COLUMNS)
 
 
-def read_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+def read_result_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame | None:
+    """The derived table of a log-backed stream job, or None before its first batch."""
     path = f"{out}/table"
     if not HadoopFs(spark, path).exists(path):
         return None
