@@ -16,22 +16,22 @@ from vidlake.operators.snapshots import day_rows, with_counts
 
 def decode_video_items(video_batches: DataFrame) -> DataFrame:
     """One row per archived video with typed columns beyond the landing fields."""
-    items = unique_video_items(video_batches)
     it = F.col("item")
-    return items.select(
-        "video_id",
-        text_at(it, "$.snippet.channelId").alias("channel_id"),
-        text_at(it, "$.snippet.categoryId").alias("category_id"),
-        F.try_variant_get(it, "$.snippet.tags", "array<string>").alias("tags"),
-        text_at(it, "$.snippet.liveBroadcastContent").alias("live"),
-        text_at(it, "$.snippet.defaultAudioLanguage").alias("audio_language"),
-        text_at(it, "$.contentDetails.definition").alias("definition"),
-        text_at(it, "$.contentDetails.caption").alias("caption"),
-        F.try_variant_get(it, "$.contentDetails.licensedContent", "boolean").alias("licensed"),
-        text_at(it, "$.snippet.thumbnails.high.url").alias("thumbnail_url"),
-        F.length(text_at(it, "$.snippet.description")).alias("description_chars"),
-        count_value(text_at(it, "$.statistics.favoriteCount")).alias("favorite_count"),
-    )
+    fields = {
+        "channel_id": text_at(it, "$.snippet.channelId"),
+        "category_id": text_at(it, "$.snippet.categoryId"),
+        "tags": F.try_variant_get(it, "$.snippet.tags", "array<string>"),
+        "live": text_at(it, "$.snippet.liveBroadcastContent"),
+        "audio_language": text_at(it, "$.snippet.defaultAudioLanguage"),
+        "definition": text_at(it, "$.contentDetails.definition"),
+        "caption": text_at(it, "$.contentDetails.caption"),
+        "licensed": F.try_variant_get(it, "$.contentDetails.licensedContent", "boolean"),
+        "thumbnail_url": text_at(it, "$.snippet.thumbnails.high.url"),
+        "description_chars": F.length(text_at(it, "$.snippet.description")),
+        "favorite_count": count_value(text_at(it, "$.statistics.favoriteCount")),
+    }
+    items = unique_video_items(video_batches, [expr.alias(name) for name, expr in fields.items()])
+    return items.select("video_id", *fields)
 
 
 def category_view_totals(video_batches: DataFrame, categories: DataFrame) -> DataFrame:
@@ -39,11 +39,10 @@ def category_view_totals(video_batches: DataFrame, categories: DataFrame) -> Dat
 
     The category list has a fixed, small size, so it is broadcast.
     """
-    items = unique_video_items(video_batches).select(
-        "video_id",
+    items = unique_video_items(video_batches, [
         text_at(F.col("item"), "$.snippet.categoryId").alias("category_id"),
         count_value(text_at(F.col("item"), "$.statistics.viewCount")).alias("views"),
-    )
+    ])
     totals = items.groupBy("category_id").agg(
         F.count_distinct("video_id").alias("videos"),
         F.coalesce(F.sum("views"), F.lit(0)).alias("views"),
@@ -54,11 +53,10 @@ def category_view_totals(video_batches: DataFrame, categories: DataFrame) -> Dat
 
 def tag_frequency(video_batches: DataFrame) -> DataFrame:
     """Per normalized tag (trimmed, lower case): distinct videos and channels carrying it."""
-    items = unique_video_items(video_batches).select(
-        "video_id",
+    items = unique_video_items(video_batches, [
         text_at(F.col("item"), "$.snippet.channelId").alias("channel_id"),
         F.try_variant_get(F.col("item"), "$.snippet.tags", "array<string>").alias("tags"),
-    )
+    ])
     norm = F.array_distinct(F.filter(
         F.transform("tags", lambda t: F.lower(F.regexp_replace(t, r"(?U)\A\s+|\s+\z", ""))),
         lambda t: t.isNotNull() & (t != ""),
@@ -87,11 +85,10 @@ def normalize_handles(channel_handles: DataFrame, channel_responses: DataFrame)
 def channel_directory(channel_responses: DataFrame, video_batches: DataFrame, landing: DataFrame) -> DataFrame:
     """Channel dimension: id, uploads playlist, handles, title, archived and landed videos."""
     channels = channel_playlists(uploads_playlists(channel_responses))
-    items = unique_video_items(video_batches).select(
-        "video_id", "fetched_at", "response_id", "item_no",
+    items = unique_video_items(video_batches, [
         text_at(F.col("item"), "$.snippet.channelId").alias("channel_id"),
         text_at(F.col("item"), "$.snippet.channelTitle").alias("channel_title"),
-    )
+    ])
     titled = items.groupBy("channel_id").agg(
         F.max(F.struct("fetched_at", "response_id", (-F.col("item_no")).alias("neg_item"), "channel_title"))
         .alias("_t"),
@@ -118,8 +115,9 @@ def category_daily_views(landing: DataFrame, video_batches: DataFrame, categorie
     ``video_id`` (no hot key); the fixed-size category list is broadcast.
     """
     days = with_counts(day_rows(landing)).select("video_id", "snapshot_date", "views")
-    category_of = unique_video_items(video_batches).select(
-        "video_id", text_at(F.col("item"), "$.snippet.categoryId").alias("category_id"))
+    category_of = unique_video_items(
+        video_batches, [text_at(F.col("item"), "$.snippet.categoryId").alias("category_id")]
+    ).select("video_id", "category_id")
     totals = days.join(category_of, "video_id", "left").groupBy("category_id", "snapshot_date").agg(
         F.count("*").alias("videos"), F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
     names = F.broadcast(categories.select("category_id", "title"))

@@ -229,15 +229,19 @@ def flatten_video_batches(video_batches: DataFrame, strict: bool = False) -> tup
     return rows, quarantine
 
 
-def unique_video_items(video_batches: DataFrame) -> DataFrame:
+def unique_video_items(video_batches: DataFrame, columns: list[Column] | None = None) -> DataFrame:
     """One item per video_id over all usable responses.
 
     The item comes from the response with the greatest fetched_at, then
-    response_id (then the first item of that response).
+    response_id (then the first item of that response).  ``columns``, built
+    on ``F.col("item")``, are extracted before the shuffle and replace the
+    item, so only the needed fields travel (not descriptions and thumbnails).
     """
     decoded = decode_video_responses(video_batches)
     items = explode_items(decoded, ["response_id", "fetched_at"], usable_only=True).withColumn(
         "video_id", text_at(F.col("item"), "$.id"))
+    if columns is not None:
+        items = items.select("video_id", "response_id", "fetched_at", "item_no", *columns)
     w = Window.partitionBy("video_id").orderBy(
         F.desc("fetched_at"), F.desc("response_id"), F.asc("item_no"))
     return items.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
