@@ -57,6 +57,17 @@ def test_digit_run_beyond_bigint_fails(spark):
         df.select(duration_seconds("duration")).collect()
 
 
+def test_total_overflow_fails_even_without_ansi(spark):
+    df = spark.createDataFrame([("PT9999999999999999H",)], "duration string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="exceeds BIGINT"):
+            df.select(duration_seconds("duration")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_staging_is_one_stage_without_python(spark):
     df = spark.createDataFrame([("v", "PT1M")], "video_id string, duration string")
     plan = stage_wide(df)._jdf.queryExecution().executedPlan().toString()

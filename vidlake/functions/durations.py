@@ -40,7 +40,10 @@ def duration_part(c: Column | str, unit: str) -> Column:
 
 
 def _total(h: Column, m: Column, s: Column) -> Column:
-    return h * F.lit(3600) + m * F.lit(60) + s
+    # try_* arithmetic gives null on overflow whatever the session's ANSI setting;
+    # an overflow then fails the job like a digit run beyond BIGINT does.
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    return F.coalesce(total, F.raise_error(F.lit("duration total exceeds BIGINT")))
 
 
 def duration_seconds(c: Column | str) -> Column:
