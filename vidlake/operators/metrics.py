@@ -239,3 +239,26 @@ def approx_view_quantiles_by_date(landing: DataFrame) -> DataFrame:
     return days.groupBy("snapshot_date").agg(F.count("*").alias("videos"), q.alias("q")).select(
         "snapshot_date", "videos", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"))
+
+
+def channel_cohort_retention(landing: DataFrame) -> DataFrame:
+    """Per channel, publish-week cohort and snapshot date: cohort videos landed that date.
+
+    A video's cohort is the Monday (UTC) of its latest row's publishedAt (valid
+    strict UTC text only) within the channel of that row.  For every snapshot
+    date on which at least one cohort video was landed: cohort_videos (all
+    videos of the cohort), present_videos (those with a row that date) and
+    share = present / cohort.  Joins are on video_id and on the cohort key,
+    so no channel is gathered into one task.
+    """
+    latest = latest_rows(landing).where(parse_utc_timestamp("publishedAt").isNotNull())
+    cohorts = latest.select(
+        "video_id", "channel_id",
+        monday_on_or_before(F.to_date(F.substring("publishedAt", 1, 10))).alias("cohort_week"))
+    sizes = cohorts.groupBy("channel_id", "cohort_week").agg(F.count("*").alias("cohort_videos"))
+    seen = landing.select("video_id", "snapshot_date").distinct()
+    present = seen.join(cohorts, "video_id").groupBy("channel_id", "cohort_week", "snapshot_date").agg(
+        F.count("*").alias("present_videos"))
+    return present.join(sizes, ["channel_id", "cohort_week"]).select(
+        "channel_id", "cohort_week", "snapshot_date", "cohort_videos", "present_videos",
+        (F.col("present_videos") / F.col("cohort_videos")).alias("share"))

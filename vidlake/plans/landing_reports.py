@@ -138,3 +138,8 @@ def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day view growth far from what the video's channel and age predict."""
     return forecast.growth_anomalies(landing(spark, tables_dir))
+
+
+def channel_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and publish-week cohort: share of the cohort landed on each snapshot date."""
+    return metrics.channel_cohort_retention(landing(spark, tables_dir))
