@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from vidlake.functions import text_at
 from vidlake.operators import audit, catalog, extraction, responses
 from vidlake.operators.batching import batch_ids
+from vidlake.schemas import ARCHIVE_TABLES
 from vidlake.sources.tables import landing, read_table
 
 RUN_DATE = "2026-10-01"
 
 
 def _archives(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {source: read_table(spark, tables_dir, table) for source, table in
-            (("channels", "channel_responses"), ("pages", "playlist_pages"), ("videos", "video_batches"))}
+    return {source: read_table(spark, tables_dir, table) for source, table in ARCHIVE_TABLES.items()}
 
 
 def uploads_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vidlake.operators import audit, extraction, snapshots, staging, validation
 from vidlake.operators.responses import REQUEST_KEYS, latest_ok
-from vidlake.schemas import LANDING_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
+from vidlake.schemas import ARCHIVE_TABLES, LANDING_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
 from vidlake.sinks.csv import write_landing_date
 from vidlake.sinks.files import HadoopFs
 from vidlake.sinks.tables import replace_partitions, write_partitioned, write_table
@@ -23,7 +23,6 @@ from vidlake.sinks.workspace import cut_lineage, work_dir
 from vidlake.sources.tables import landing, read_table
 
 RUN_DATE = "2026-10-01"
-ARCHIVES = {"channels": "channel_responses", "pages": "playlist_pages", "videos": "video_batches"}
 
 
 def _out(spark: SparkSession, given: str | None, name: str) -> str:
@@ -104,7 +103,7 @@ def malformed_published_at(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _archives(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {source: read_table(spark, tables_dir, table) for source, table in ARCHIVES.items()}
+    return {source: read_table(spark, tables_dir, table) for source, table in ARCHIVE_TABLES.items()}
 
 
 def response_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +126,7 @@ def latest_responses(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "chosen-responses")
     archives = _archives(spark, tables_dir)
     for source, df in archives.items():
-        write_table(latest_ok(df, REQUEST_KEYS[source]), f"{out}/store/{ARCHIVES[source]}")
+        write_table(latest_ok(df, REQUEST_KEYS[source]), f"{out}/store/{ARCHIVE_TABLES[source]}")
     write_table(audit.chosen_responses(archives), f"{out}/requests")
     return spark.read.parquet(f"{out}/requests")
 
