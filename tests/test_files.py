@@ -169,6 +169,8 @@ def test_table_jobs_rerun_changes_nothing(spark, tables, tmp_out):
     assert spark_rows(state) == spark_rows(snapshots.upsert_latest_state(land))
     again = table_jobs.upsert_video_latest(spark, tables, os.path.join(tmp_out, "latest"))
     assert spark_rows(again) == spark_rows(state)
+    bulk = table_jobs.upsert_video_latest(spark, tables, os.path.join(tmp_out, "bulk"), dates_per_merge=5)
+    assert spark_rows(bulk) == spark_rows(state)
     hist = table_jobs.scd2_video_history(spark, tables, os.path.join(tmp_out, "hist"))
     assert spark_rows(hist) == spark_rows(snapshots.scd2_history(land))
     assert spark_rows(table_jobs.scd2_video_history(spark, tables, os.path.join(tmp_out, "hist"))) == \

@@ -164,13 +164,15 @@ def scd2_video_history(spark: SparkSession, tables_dir: str, target: str | None
 
 
 def upsert_video_latest(spark: SparkSession, tables_dir: str, target: str | None = None,
-                        checkpoint_every: int = 4) -> DataFrame:
+                        checkpoint_every: int = 4, dates_per_merge: int = 1) -> DataFrame:
     """Maintain the current-state table: one row per video, merged one snapshot date at a time.
 
     The stored table is the starting state; dates at or before its greatest
     ``last_date`` were applied already and are skipped, so re-running changes
     nothing.  Merges are chained in one plan, cut every ``checkpoint_every``
-    dates, and the table is replaced once at the end.
+    merges, and the table is replaced once at the end.  A backfill may merge
+    ``dates_per_merge`` dates at once; within a merge the dates still apply in
+    ascending order per video, so the table is the same.
     """
     out = _out(spark, target, "video-latest")
     land = landing(spark, tables_dir)
@@ -182,8 +184,10 @@ def upsert_video_latest(spark: SparkSession, tables_dir: str, target: str | None
     if pending:
         # Day rows of every pending date, reduced once; each merge reads its date from here.
         days = cut_lineage(snapshots.day_rows(land.where(F.col("snapshot_date") >= F.lit(pending[0]))))
-    for i, day in enumerate(pending, 1):
-        state = snapshots.merge_latest_state(state, days.where(F.col("snapshot_date") == F.lit(day)), reduced=True)
+    groups = [pending[i:i + dates_per_merge] for i in range(0, len(pending), dates_per_merge)]
+    for i, group in enumerate(groups, 1):
+        batch = days.where(F.col("snapshot_date").isin(group))
+        state = snapshots.merge_latest_state(state, batch, reduced=True)
         if i % checkpoint_every == 0:
             state = cut_lineage(state)
     if state is None:
