@@ -1,6 +1,6 @@
 """Run one job from the command line, for ``spark-submit`` or ``python -m vidlake``.
 
-    spark-submit --py-files vidlake.zip -m vidlake stage_wide /data/video_stats --output /data/out/staged
+    spark-submit --py-files vidlake.zip vidlake/__main__.py stage_wide /data/video_stats --output /data/out/staged
     python -m vidlake --list
 
 The session comes from the submitting environment (``getOrCreate``); the job's
