@@ -201,3 +201,15 @@ def test_malformed_line_fails_the_read(spark, tmp_out):
         f.write("vid,t,2026-01-01T00:00:00Z,PT1M,1,1,1,UCx,2026-09-17T01:00:00.000000Z,extra\n")
     with pytest.raises(Exception):
         csv_sink.read_landing(spark, os.path.join(tmp_out, "broken")).collect()
+
+
+def test_export_to_a_file_uri_stays_out_of_the_working_folder(spark, tmp_out):
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    cwd = os.getcwd()
+    os.chdir(tmp_out)
+    try:
+        csv_sink.export_single_csv(df, f"file:{tmp_out}/sub/uri.csv")
+    finally:
+        os.chdir(cwd)
+    assert open(os.path.join(tmp_out, "sub", "uri.csv")).read() == "k,v\na,1\n"
+    assert not os.path.exists(os.path.join(tmp_out, "file:"))
