@@ -35,3 +35,34 @@ def test_scd2_merge_equals_full_history(spark):
     merged = snapshots.merge_scd2(history, land.where(F.col("snapshot_date") >= cut))
     full = snapshots.scd2_history(land)
     assert spark_rows(merged.select(*full.columns)) == spark_rows(full)
+
+
+def _tables_with(spark, land, folder):
+    land.write.mode("overwrite").parquet(os.path.join(folder, "landing_videos.parquet"))
+    return folder
+
+
+def test_history_table_merges_new_dates_and_rebuilds_after_late_loads(spark, tmp_out):
+    from vidlake.plans import table_jobs
+
+    land = _land(spark)
+    dates = sorted(r[0] for r in land.select("snapshot_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    target = os.path.join(tmp_out, "history")
+    full = spark_rows(snapshots.scd2_history(land))
+
+    early = _tables_with(spark, land.where(F.col("snapshot_date") < cut), os.path.join(tmp_out, "t1"))
+    table_jobs.scd2_video_history(spark, early, target)
+    merged = table_jobs.scd2_video_history(spark, _tables_with(spark, land, os.path.join(tmp_out, "t2")), target)
+    assert spark_rows(merged) == full
+
+    # A day already merged is landed again later, with other titles (made-up rows for the test).
+    late_day = dates[1]
+    reloaded = land.where(F.col("snapshot_date") == late_day).withColumn(
+        "loaded_at", F.col("loaded_at") + F.expr("INTERVAL 30 DAYS")).withColumn(
+        "title", F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" (renamed)")))
+    with_late = land.unionByName(reloaded)
+    rebuilt = table_jobs.scd2_video_history(
+        spark, _tables_with(spark, with_late, os.path.join(tmp_out, "t3")), target)
+    assert spark_rows(rebuilt) == spark_rows(snapshots.scd2_history(with_late))
+    assert spark_rows(rebuilt) != full

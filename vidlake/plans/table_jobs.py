@@ -131,35 +131,37 @@ def latest_responses(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/requests")
 
 
-def _merged_through(spark: SparkSession, progress: str):
-    if not _exists(spark, progress):
-        return None
-    return spark.read.parquet(progress).agg(F.max("merged_through")).first()[0]
-
-
-def _record(spark: SparkSession, progress: str, day) -> None:
-    spark.createDataFrame([(day,)], "merged_through DATE").write.mode("append").parquet(progress)
-
-
 def scd2_video_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the type-2 history table of each video's title and duration.
 
     Dates later than the last merged one are merged into the stored history,
-    closing superseded versions; the first run builds it from all dates.
+    closing superseded versions; the first run builds it from all dates.  Each
+    run records the last merged date and the greatest ``loaded_at`` it saw; if
+    landing later holds newer rows for dates already merged (a day landed
+    again), the history is rebuilt instead, so it never keeps a superseded load.
     """
     out = _out(spark, target, "scd2-history")
     table, progress = f"{out}/history", f"{out}/progress"
     land = landing(spark, tables_dir)
-    through = _merged_through(spark, progress)
-    latest = land.agg(F.max("snapshot_date")).first()[0]
-    if through is None:
-        write_table(snapshots.scd2_history(land), table)
-    elif latest is not None and latest > through:
+    latest, loaded = land.agg(F.max("snapshot_date"), F.max("loaded_at")).first()
+    done = None
+    if _exists(spark, progress):
+        done = spark.read.parquet(progress).orderBy(F.desc("merged_through"), F.desc("seen_loaded_at")).first()
+    if latest is None:
+        return spark.read.parquet(table) if _exists(spark, table) else snapshots.scd2_history(land)
+    rebuild = done is None or not land.where(
+        (F.col("snapshot_date") <= F.lit(done["merged_through"]))
+        & (F.col("loaded_at") > F.lit(done["seen_loaded_at"]))
+    ).isEmpty()
+    if rebuild:
+        write_table(cut_lineage(snapshots.scd2_history(land)), table)
+    elif latest > done["merged_through"]:
         merged = cut_lineage(snapshots.merge_scd2(
-            spark.read.parquet(table), land.where(F.col("snapshot_date") > F.lit(through))))
+            spark.read.parquet(table), land.where(F.col("snapshot_date") > F.lit(done["merged_through"]))))
         write_table(merged, table)
-    if latest is not None and (through is None or latest > through):
-        _record(spark, progress, latest)
+    if rebuild or latest > done["merged_through"]:
+        spark.createDataFrame([(latest, loaded)], "merged_through DATE, seen_loaded_at TIMESTAMP").write.mode(
+            "append").parquet(progress)
     return spark.read.parquet(table)
 
 
