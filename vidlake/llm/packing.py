@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from vidlake.llm.segments import Memo, encode_texts
+from vidlake.llm.byte_bpe import SPLIT_PATTERN
+from vidlake.llm.segments import windows
 from vidlake.sources.shipping import ship_package
 
 
@@ -131,11 +133,27 @@ def step_groups(used: list[int], full: int, step_tokens: int) -> list[int]:
 
 
 @lru_cache(maxsize=2)
-def _memo(path: str) -> Memo[bytes]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel units
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level BPE tokenizer file (JSON) in the faster encoder for ranks.
+
+    In such a file ids grow in the order of the merges, so they serve as
+    ranks.  Strings of special tokens in a text are ordinary text.
+    """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return Memo(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    # Each byte is written as one character: printable ones as themselves, the others from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank
+             for token, rank in tokenizer.get_vocab().items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+    """A text's token ids as little-endian unsigned 32-bit integers; long texts are encoded in parts."""
+    parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in windows(text or "", 1 << 18)]
+    return b"".join(part.astype("<u4").tobytes() for part in parts)
 
 
 def pack_documents(
@@ -198,17 +216,15 @@ def pack_documents(
 
 def _pools(batches: Iterator[pa.RecordBatch], path: str, end: bytes, pool_tokens: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids and encoded documents of consecutive rows, about ``pool_tokens`` tokens at a time."""
+    encoding = load_encoding(path)
     ids: list[pa.Array] = []
     tokens: list[bytes] = []
     size = 0
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
-            encoded: list[list[bytes]] = [[] for _ in range(part.num_rows)]
-            for i, found in encode_texts((x.as_py() for x in part.column(1)), _memo(path)):
-                encoded[i].append(b"".join(found))
             ids.append(part.column(0))
-            tokens += [b"".join([*e, end]) for e in encoded]
+            tokens += [encode(encoding, text.as_py()) + end for text in part.column(1)]
             size += sum(map(len, tokens[-part.num_rows:])) // 4
             if size >= pool_tokens:
                 yield pa.concat_arrays(ids), tokens

@@ -35,23 +35,29 @@ def windows(text: str, size: int) -> Iterator[str]:
 
 
 class Memo(Generic[T]):
-    """Results by segment; forgotten all at once when there would be more than ``limit``."""
+    """Results by segment, in two generations of about ``limit`` segments.
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[T]], limit: int = 300_000):
+    When the younger one is full it becomes the older, whose segments are
+    forgotten unless they are met again.
+    """
+
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[T]], limit: int = 400_000):
         self._encode_many = encode_many
         self._limit = limit
-        self._known: dict[str, T] = {}
+        self._young: dict[str, T] = {}
+        self._old: dict[str, T] = {}
 
     def __call__(self, parts: list[list[str]]) -> Iterator[Iterator[T]]:
         """For each list of segments, its results in order."""
-        wanted = set().union(*parts)
-        new = list(wanted.difference(self._known))
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = list(wanted)
-        self._known.update(zip(new, self._encode_many(new), strict=True))
+        if len(self._young) > self._limit:
+            self._old, self._young = self._young, {}
+        missing = set().union(*parts).difference(self._young)
+        met = {s: self._old[s] for s in missing if s in self._old}
+        new = list(missing.difference(met))
+        self._young.update(met)
+        self._young.update(zip(new, self._encode_many(new), strict=True))
         for part in parts:
-            yield map(self._known.__getitem__, part)
+            yield map(self._young.__getitem__, part)
 
 
 def encode_texts(
