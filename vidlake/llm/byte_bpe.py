@@ -51,10 +51,9 @@ class PerfectHash:
                 self.key_at[slot] = keys[0]
 
     def _place(self, bucket: int, keys: list[bytes]) -> None:
-        hashes = [xxhash.xxh3_64_intdigest(k) for k in keys]
-        move = 0
+        move = 1
         while True:
-            slots = [self._moved(h, move) for h in hashes]
+            slots = [self._moved(key, move) for key in keys]
             if len(set(slots)) == len(slots) and all(self.key_at[s] is None for s in slots):
                 break
             move += 1
@@ -62,14 +61,14 @@ class PerfectHash:
         for slot, key in zip(slots, keys, strict=True):
             self.key_at[slot] = key
 
-    def _moved(self, h: int, move: int) -> int:
-        return ((h >> 16) + move * ((h >> 40) | 1)) % self.size
+    def _moved(self, key: bytes, move: int) -> int:
+        """Another slot for each value of ``move``, drawn by a hash of its own."""
+        return xxhash.xxh3_64_intdigest(key, seed=move) % self.size
 
     def slot(self, key: bytes) -> int:
         """The key's slot, or -1 if it is not one of the keys."""
-        h = xxhash.xxh3_64_intdigest(key)
-        move = self.move[h % self.buckets]
-        slot = -move - 1 if move < 0 else self._moved(h, move)
+        move = self.move[xxhash.xxh3_64_intdigest(key) % self.buckets]
+        slot = -move - 1 if move < 0 else self._moved(key, move)
         return slot if self.key_at[slot] == key else -1
 
 

@@ -97,20 +97,20 @@ def shared_counts(grams: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def verify_group(texts: list[str], copies: np.ndarray, blocks: np.ndarray, n: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def verify_group(texts: list[str], copies: np.ndarray, sides: np.ndarray | None, n: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Compare the distinct texts of a group in pairs.
 
     Returns for each the number of documents similar to it, counting copies,
-    and the index of the first text it is connected to.  With two blocks only
-    pairs across them are compared, as others are compared elsewhere.
+    and the index of the first text it is connected to.  With ``sides`` only
+    pairs of different sides count.
     """
     sets = [np.unique(g) for part in in_slices(texts) for g in _split(*ngrams(part, n))]
     shared = shared_counts(sets)
     size = np.diag(shared)
     similar = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-4
     np.fill_diagonal(similar, False)
-    if blocks.min() != blocks.max():
-        similar &= blocks[:, None] != blocks[None, :]
+    if sides is not None:
+        similar &= sides[:, None] != sides[None, :]
     label = np.arange(len(texts))
     while True:
         near = np.where(similar, label[None, :], len(texts)).min(axis=1)
@@ -186,20 +186,20 @@ def similar_documents(
         sized.withColumn("n_blocks", n_blocks)
         .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "n_blocks"))
         .select("key", "node", "copies", "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
-        .select("key", "node", "copies", "block",
+        .select("key", "node", "copies", "block", (F.col("block") != F.col("other")).alias("across"),
                 F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group"))
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in _groups(batches):
-            _, node, copies, block, texts = zip(*members, strict=True)
-            links, label = verify_group(list(texts), np.array(copies), np.array(block), n, similarity)
+            _, node, copies, block, across, texts = zip(*members, strict=True)
+            links, label = verify_group(list(texts), np.array(copies), np.array(block) if across[0] else None, n, similarity)
             node = np.array(node)
             yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[label]), pa.array(links.astype(np.int64))],
                                              names=["a", "b", "links"])
 
     (keyed.join(blocks, "key").dropDuplicates(["group", "node"])
-     .select("group", "node", "copies", "block", "text")
+     .select("group", "node", "copies", "block", "across", "text")
      .repartition("group").sortWithinPartitions("group")
      .mapInArrow(verify, "a long, b long, links long").write.parquet(f"{folder}/verified"))
     verified = spark.read.parquet(f"{folder}/verified")
