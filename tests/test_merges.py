@@ -66,3 +66,40 @@ def test_history_table_merges_new_dates_and_rebuilds_after_late_loads(spark, tmp
         spark, _tables_with(spark, with_late, os.path.join(tmp_out, "t3")), target)
     assert spark_rows(rebuilt) == spark_rows(snapshots.scd2_history(with_late))
     assert spark_rows(rebuilt) != full
+
+
+def test_tables_absorb_late_loads(spark, tmp_out):
+    """A channel landed late and a day landed again reach the tables of earlier runs."""
+    from vidlake.plans import table_jobs
+
+    land = _land(spark)
+    channel = land.groupBy("channel_id").count().orderBy("count", "channel_id").first()[0]
+    day = land.agg(F.min("snapshot_date")).first()[0]
+    later = F.col("loaded_at") + F.expr("INTERVAL 40 DAYS")
+    # Made-up loads for the test: one channel days late, and one day once more with other titles.
+    late = land.where(F.col("channel_id") == channel).withColumn("loaded_at", later)
+    again = land.where(F.col("snapshot_date") == day).withColumn("loaded_at", later).withColumn("title", F.lit("again"))
+    before = _tables_with(spark, land.where(F.col("channel_id") != channel), os.path.join(tmp_out, "before"))
+    after = _tables_with(spark, land.where(F.col("channel_id") != channel).unionByName(late).unionByName(again),
+                         os.path.join(tmp_out, "after"))
+    for job in (table_jobs.dedupe_landing, table_jobs.upsert_video_latest):
+        target = os.path.join(tmp_out, job.__name__)
+        first = spark_rows(job(spark, before, target))
+        updated = spark_rows(job(spark, after, target))
+        assert updated == spark_rows(job(spark, after)) != first
+        assert spark_rows(job(spark, after, target)) == updated
+
+
+def test_a_failed_run_leaves_the_staged_table(spark, tmp_out):
+    import pytest
+
+    from vidlake.plans import table_jobs
+
+    land = _land(spark)
+    target = os.path.join(tmp_out, "staged")
+    staged = spark_rows(table_jobs.stage_narrow(spark, _tables_with(spark, land, os.path.join(tmp_out, "good")), target=target))
+    # A made-up duration beyond BIGINT fails the job.
+    bad = _tables_with(spark, land.withColumn("duration", F.lit("PT99999999999999999999H")), os.path.join(tmp_out, "bad"))
+    with pytest.raises(Exception):
+        table_jobs.stage_narrow(spark, bad, target=target)
+    assert spark_rows(spark.read.parquet(target)) == staged

@@ -17,10 +17,17 @@ from vidlake.functions._col import as_col
 _OBJECT_START = r"\A[ \t\r\n]*\{"
 
 
+# The parser ignores what follows the first value.  A mark put after the body
+# as a second array element is found in its place only if nothing did.
+_END_MARK = "end of body \u241e"
+
+
 def json_object(body: Column | str) -> Column:
-    """The body as a VARIANT when it parses as a single JSON object, else null."""
+    """The body as a VARIANT when it is a single JSON object and nothing else, else null."""
     col = as_col(body)
-    return F.when(col.rlike(_OBJECT_START), F.try_parse_json(col))
+    pair = F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{_END_MARK}"]')))
+    whole = col.rlike(_OBJECT_START) & (text_at(pair, "$[1]") == _END_MARK) & ~has_path(pair, "$[2]")
+    return F.when(whole, F.call_function("try_variant_get", pair, F.lit("$[0]")))
 
 
 def has_path(v: Column, path: str) -> Column:

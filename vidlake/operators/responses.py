@@ -95,7 +95,7 @@ def validate_responses(archive: DataFrame, source: str) -> DataFrame:
         F.lit(source).alias("source"), "response_id", "status",
         json_ok.alias("json_ok"),
         F.when((F.col("status") == 200) & json_ok, fields).alias("fields_ok"),
-        F.when(json_ok, F.coalesce(F.size(items), F.lit(0))).cast("int").alias("n_items"),
+        F.when(json_ok, F.coalesce(F.array_size(items), F.lit(0))).cast("int").alias("n_items"),
     )
 
 
@@ -112,7 +112,7 @@ def uploads_playlists(channel_responses: DataFrame, requests: DataFrame | None =
     decoded = chosen.select(
         "request_handle", "fetched_at", "response_id",
         F.col("_v").isNotNull().alias("_json"),
-        F.coalesce(F.size("_items"), F.lit(0)).alias("_n"),
+        F.coalesce(F.array_size("_items"), F.lit(0)).alias("_n"),
         text_at(first, "$.id").alias("_cid"),
         text_at(first, "$.contentDetails.relatedPlaylists.uploads").alias("_pid"),
     )

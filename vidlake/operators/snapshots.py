@@ -50,10 +50,14 @@ def by_video(landing: DataFrame) -> DataFrame:
     return landing.repartition("video_id")
 
 
-def day_rows(landing: DataFrame, by_video_partitioning: bool = False) -> DataFrame:
-    """Reduce landing to its day rows: one per ``(video_id, snapshot_date)``, ten columns."""
+def day_rows(landing: DataFrame, by_video_partitioning: bool = False, per_channel: bool = False) -> DataFrame:
+    """Reduce landing to its day rows: one per ``(video_id, snapshot_date)``, ten columns.
+
+    With ``per_channel`` a video landed under several channels has one row for each.
+    """
     src = by_video(landing) if by_video_partitioning else landing
-    return _first_by(src, ["video_id", "snapshot_date"], [F.col("loaded_at").desc(), *_ties_desc()])
+    keys = ["video_id", "snapshot_date", *(["channel_id"] if per_channel else [])]
+    return _first_by(src, keys, [F.col("loaded_at").desc(), *_ties_desc()])
 
 
 def latest_rows(landing: DataFrame) -> DataFrame:
@@ -332,7 +336,7 @@ def merge_latest_state(current: DataFrame | None, landing_batch: DataFrame, redu
         "video_id", F.struct(*STATE_COLUMNS, "first_seen", "snapshots").alias("_st"))
     joined = stored.join(batch, "video_id", "full_outer")
     fresh = F.filter("_days", lambda d: F.col("_st").isNull() | (d["snapshot_date"] > F.col("_st.last_date")))
-    joined = joined.withColumn("_fresh", fresh).withColumn("_n", F.coalesce(F.size("_fresh"), F.lit(0)))
+    joined = joined.withColumn("_fresh", fresh).withColumn("_n", F.coalesce(F.array_size("_fresh"), F.lit(0)))
     best = F.array_max("_fresh")
     take_new = F.col("_n") > 0
     new_values = {c: best[c] for c in TIE_COLUMNS + ["loaded_at"]}

@@ -46,29 +46,32 @@ def stage_wide(spark: SparkSession, tables_dir: str, target: str | None = None)
 def stage_narrow(spark: SparkSession, tables_dir: str, snapshot_date=None, target: str | None = None) -> DataFrame:
     """Stage one date (default: latest) into the eight narrow columns, replacing the staged table."""
     out = _out(spark, target, "staged-narrow")
-    write_table(staging.stage_narrow(landing(spark, tables_dir), snapshot_date), out)
+    # Computed in full first, so that a row that fails the job leaves the old table in place.
+    write_table(cut_lineage(staging.stage_narrow(landing(spark, tables_dir), snapshot_date)), out)
     return spark.read.parquet(out).select(*STAGED_NARROW_COLUMNS)
 
 
 def dedupe_landing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the date-partitioned landing table with one row per video and date.
 
-    Only dates whose rows change are rewritten: dates missing from the target,
-    and dates holding more rows than distinct videos (repeated rows or
-    superseded loads).  Other partitions stay as they are.
+    Only dates whose landed rows changed since the last run are rewritten: the
+    number of rows and the greatest ``loaded_at`` of each date are kept beside
+    the table and compared.  They are recorded after the dates are written, so
+    a run that stops between repeats its work and loses nothing.
     """
     out = _out(spark, target, "landing-dedup")
+    record = f"{out}/_landed_dates"
     land = landing(spark, tables_dir)
     per_date = land.groupBy("snapshot_date").agg(
-        F.count("*").alias("rows"), F.count_distinct("video_id").alias("videos"))
-    changed = per_date.where(F.col("rows") != F.col("videos")).select("snapshot_date")
-    if _exists(spark, out):
-        present = spark.read.parquet(out).select("snapshot_date").distinct()
-        missing = per_date.select("snapshot_date").join(present, "snapshot_date", "left_anti")
-        changed = changed.unionByName(missing)
-    else:
-        changed = per_date.select("snapshot_date")
-    replace_partitions(snapshots.day_rows(land.join(changed, "snapshot_date", "left_semi")), out)
+        F.count("*").alias("rows"), F.coalesce(F.max("loaded_at").cast("string"), F.lit("")).alias("loaded"))
+    landed = cut_lineage(per_date)
+    changed = landed
+    if _exists(spark, record):
+        changed = landed.join(spark.read.parquet(record), ["snapshot_date", "rows", "loaded"], "left_anti")
+    # One small row per date, so its side is broadcast and landing is not shuffled by date.
+    dates = F.broadcast(changed.select("snapshot_date"))
+    replace_partitions(snapshots.day_rows(land.join(dates, "snapshot_date", "left_semi")), out)
+    write_table(landed, record)
     return spark.read.parquet(out).select(*LANDING_COLUMNS)
 
 
@@ -169,20 +172,32 @@ def upsert_video_latest(spark: SparkSession, tables_dir: str, target: str | None
                         checkpoint_every: int = 4, dates_per_merge: int = 1) -> DataFrame:
     """Maintain the current-state table: one row per video, merged one snapshot date at a time.
 
-    The stored table is the starting state; dates at or before its greatest
-    ``last_date`` were applied already and are skipped, so re-running changes
-    nothing.  Merges are chained in one plan, cut every ``checkpoint_every``
+    The stored table is the starting state.  Later dates than its greatest
+    ``last_date`` are merged; for the dates before, videos with rows loaded
+    since the last run are computed anew from all their rows, so late loads
+    count and re-running changes nothing.  Merges are chained in one plan, cut every ``checkpoint_every``
     merges, and the table is replaced once at the end.  A backfill may merge
     ``dates_per_merge`` dates at once; within a merge the dates still apply in
     ascending order per video, so the table is the same.
     """
     out = _out(spark, target, "video-latest")
     land = landing(spark, tables_dir)
-    state = spark.read.parquet(out) if _exists(spark, out) else None
+    record = f"{out}/_merged_loads"  # written after the table: without it the table is built anew
+    seen = spark.read.parquet(record).first()[0] if _exists(spark, record) else None
+    loaded = land.agg(F.max("loaded_at")).first()[0]
+    state = spark.read.parquet(out) if seen is not None else None
     through = state.agg(F.max("last_date")).first()[0] if state is not None else None
     # One row per snapshot date: partition values, not data.
     dates = sorted(r[0] for r in land.select("snapshot_date").distinct().collect())
     pending = [d for d in dates if through is None or d > through]
+    late = False
+    if through is not None:
+        merged = land.where(F.col("snapshot_date") <= F.lit(through))
+        touched = cut_lineage(merged.where(F.col("loaded_at") > F.lit(seen)).select("video_id").distinct())
+        late = not touched.isEmpty()
+        if late:
+            anew = snapshots.upsert_latest_state(merged.join(touched, "video_id", "left_semi"))
+            state = cut_lineage(state.join(touched, "video_id", "left_anti").unionByName(anew.select(*state.columns)))
     if pending:
         # Day rows of every pending date, reduced once; each merge reads its date from here.
         days = cut_lineage(snapshots.day_rows(land.where(F.col("snapshot_date") >= F.lit(pending[0]))))
@@ -194,9 +209,10 @@ def upsert_video_latest(spark: SparkSession, tables_dir: str, target: str | None
             state = cut_lineage(state)
     if state is None:
         return spark.createDataFrame([], snapshots.STATE_DDL)
-    if pending:
+    if pending or late:
         # The table may be an input of the plan: materialize before replacing it.
         write_table(cut_lineage(state), out)
+        write_table(spark.createDataFrame([(loaded,)], "loaded_at TIMESTAMP"), record)
     return spark.read.parquet(out)
 
 

@@ -124,7 +124,8 @@ def first_seen_stream(stream: DataFrame, out: str, checkpoint: str, available_no
         spark = batch.sparkSession
         firsts = first_rows(batch).select(*FIRST_SEEN_COLUMNS)
         if HadoopFs(spark, out).exists(out):
-            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("video_id")
+            # A declared schema, as a stop in the first batch leaves a folder without files.
+            earlier = spark.read.schema("video_id STRING, batch_id BIGINT").parquet(out).where(F.col("batch_id") < batch_id).select("video_id")
             firsts = firsts.join(earlier, "video_id", "left_anti")
         firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
