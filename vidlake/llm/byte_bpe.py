@@ -10,8 +10,10 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import pandas as pd
 import regex
@@ -19,12 +21,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.llm.segments import Memo, encode_texts
+from vidlake.llm.segments import WHITE_SPACE, Memo, encode_texts
 from vidlake.sources.shipping import ship_package
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+_ID_BITS = 20  # pairs of ids, and ranks with positions, are packed into one integer each
+
+
+# Words with the white space before them, and what follows a Latin word from an
+# ASCII mark or digit on.  No match of the split pattern crosses such a cut.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_SEGMENT = re.compile(
+    f"[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[!-@\\[-`{{-\x7f{WHITE_SPACE}]|\\Z)|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+")
+
+
 class PerfectHash:
     """A minimal perfect hash: every key has a slot of its own among as many slots as keys.
 
@@ -84,7 +96,7 @@ class ByteBpe:
         self._byte = [ranks[bytes([b])] for b in range(256)]
         # Two neighbours merge if their bytes together are a token.
         self._merge = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
+            ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
@@ -93,13 +105,14 @@ class ByteBpe:
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        for word in self._split.findall(text):
+        # A word with at most one space before it is a match of the pattern as it is.
+        for word in [text] if text.removeprefix(" ").isalpha() else self._split.findall(text):
             word = word.encode("utf-8")
             slot = self._hash.slot(word)
             if slot >= 0:
                 ids.append(self._rank_at[slot])
             else:
-                ids.extend(self._merge_bytes(word))
+                ids += self._merge_bytes(word)
         return ids
 
     def decode(self, ids: list[int]) -> bytes:
@@ -108,32 +121,34 @@ class ByteBpe:
     def _merge_bytes(self, word: bytes) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, until none can merge."""
         n = len(word)
-        ids = [self._byte[b] for b in word]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merge = self._merge
-        pair = [merge.get(p, -1) for p in zip(ids, ids[1:], strict=False)] + [-1]
-        heap = [(rank, i) for i, rank in enumerate(pair) if rank >= 0]
+        rank_of = self._merge.get
+        ids = [*map(self._byte.__getitem__, word)]
+        pair = [rank_of(a << _ID_BITS | b, -1) for a, b in pairwise(ids)]
+        pair.append(-1)
+        heap = [rank * n + i for i, rank in enumerate(pair) if rank >= 0]
+        if not heap:
+            return ids
         heapq.heapify(heap)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        pop, push = heapq.heappop, heapq.heappush
         while heap:
-            rank, i = heapq.heappop(heap)
+            rank, i = divmod(pop(heap), n)
             if pair[i] != rank:
                 continue  # one of the two has merged since
             gone = after[i]
-            ids[i] = rank
-            pair[gone] = -1
-            ids[gone] = -1
-            nxt = after[i] = after[gone]
-            pair[i] = -1
-            if nxt < n:
-                before[nxt] = i
-                pair[i] = merge.get((rank, ids[nxt]), -1)
-                if pair[i] >= 0:
-                    heapq.heappush(heap, (pair[i], i))
+            right = after[i] = after[gone]
+            ids[i], ids[gone] = rank, -1
+            pair[gone] = pair[i] = -1
+            if right < n:
+                before[right] = i
+                new = pair[i] = rank_of(rank << _ID_BITS | ids[right], -1)
+                if new >= 0:
+                    push(heap, new * n + i)
             left = before[i]
             if left >= 0:
-                pair[left] = merge.get((ids[left], rank), -1)
-                if pair[left] >= 0:
-                    heapq.heappush(heap, (pair[left], left))
+                new = pair[left] = rank_of(ids[left] << _ID_BITS | rank, -1)
+                if new >= 0:
+                    push(heap, new * n + left)
         return [i for i in ids if i >= 0]
 
 
@@ -157,7 +172,7 @@ def encode_documents(
 
     def encode(texts: pd.Series) -> pd.Series:
         parts: list[list[bytes]] = [[] for _ in range(len(texts))]
-        for i, ids in encode_texts(texts, _memo(path)[1]):
+        for i, ids in encode_texts(texts, _memo(path)[1], _SEGMENT.findall):
             parts[i].append(b"".join(ids))
         return pd.Series([b"".join(p) for p in parts])
 
