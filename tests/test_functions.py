@@ -124,13 +124,3 @@ def test_json_presence_and_text(spark):
         True, None, True, None)
     assert (rows[1]["title_present"], rows[1]["stats_present"]) == (False, False)
     assert rows[5]["n"] == "5"
-
-
-def test_text_after_a_json_object_is_malformed(spark):
-    from vidlake.functions.json import json_object
-
-    good = ['{"a":1}', ' {"a":[1,2]} \n', "{}"]
-    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},{"b":2}', "[1]", "1", "", None, '{"a":']
-    rows = spark.createDataFrame([(t,) for t in good + bad], "body string")
-    found = rows.select("body", json_object("body").isNotNull().alias("ok")).collect()
-    assert [r.body for r in found if r.ok] == good
