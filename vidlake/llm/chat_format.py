@@ -67,8 +67,11 @@ def fold(messages: list[list], kind: str, turn: Any, role: str | None, text: str
     drop the messages after it, which answered the old text.  An event for a
     turn without a message opens one.
     """
+    if kind == "message":
+        messages.append([turn, role or "", [text or ""]])
+        return
     at = next((i for i in range(len(messages) - 1, -1, -1) if messages[i][0] == turn), None)
-    if kind == "message" or at is None:
+    if at is None:
         messages.append([turn, role or "", [text or ""]])
     elif kind == "delta":
         messages[at][2].append(text or "")

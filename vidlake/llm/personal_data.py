@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -43,7 +44,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_WORDS_BEFORE = re.compile(r"[\w-]+(?=\W*\Z)")
 _SECRET_WORDS = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|private|auth)[_ -]?key|credential|bearer", re.I)
 _ACCOUNT_WORDS = re.compile(r"ssn|social security|iban|account|passport|licen[cs]e no|tax id|national id|birth|born|dob", re.I)
 _CONTACT_WORDS = re.compile(r"phone|tel|call|mobile|fax|cell|mail|contact|reach|write", re.I)
@@ -61,7 +61,7 @@ _GENERATORS = {
     ],
     "contact": [
         re.compile(r"(?<![\w+-])(\(?[0-9]{2,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4})(?![\w-])"),
-        re.compile(r"([\w.+-]+ ?[\[(] ?at ?[\])] ?[\w-]+(?: ?(?:[\[(] ?dot ?[\])]|\.) ?\w+)+)", re.I),
+        re.compile(r"(?<![\w.+-])([\w.+-]+ ?[\[(] ?at ?[\])] ?[\w-]+(?: ?(?:[\[(] ?dot ?[\])]|\.) ?\w+)+)", re.I),
     ],
 }
 _SEPARATOR = re.compile("[:=]")
@@ -92,7 +92,8 @@ def base_spans(text: str) -> list[Span]:
                 end = match.end()
     if _DIGIT.search(text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            parts = [part.lstrip("0") for part in match[0].split(".")]
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                 found.append(Span("ip", *match.span()))
         for match in _CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
@@ -207,6 +208,19 @@ def made_up_examples(n: int, seed: int = 5) -> list[tuple[str, Span, int]]:
     return out
 
 
+def _disjoint(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the ranges that the spans cover, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(spans, key=lambda s: s.start):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 @dataclass(frozen=True)
 class SpanJudge:
     trees: BoostedTrees
@@ -216,12 +230,14 @@ class SpanJudge:
         """The proposed spans over their kind's threshold, likeliest first, none overlapping another or ``taken``."""
         p = self.trees.probability(np.array([span_features(text, s) for s in proposed]))
         chosen: list[Span] = []
-        blocked = list(taken)
+        starts, ends = _disjoint(taken)
         for i in np.lexsort(([s.start for s in proposed], -p)):
             span = proposed[i]
-            if p[i] >= self.thresholds[span.kind] and all(span.end <= s.start or span.start >= s.end for s in blocked):
+            at = bisect_left(ends, span.start + 1)  # the first range that ends after the span's start
+            if p[i] >= self.thresholds[span.kind] and (at == len(starts) or span.end <= starts[at]):
                 chosen.append(span)
-                blocked.append(span)
+                starts.insert(at, span.start)
+                ends.insert(at, span.end)
         return chosen
 
 
