@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -37,7 +38,8 @@ def test_forecast_of_single_point_is_flat(spark):
     assert out["forecast_views"] == 500 and out["points"] == 1
 
 
-def test_injected_spike_is_flagged(spark):
+@pytest.mark.parametrize("published", ["2026-09-01T00:00:00Z", None])
+def test_injected_spike_is_flagged(spark, published):
     # Made-up channel: 30 videos gaining about 100 views a day; one jumps by 50,000 on one day.
     rows = []
     for v in range(30):
@@ -47,7 +49,7 @@ def test_injected_spike_is_flagged(spark):
             views += 100 + (v % 7) + (d % 3)
             if v == 5 and d == 6:
                 views += 50_000
-            rows.append((f"vid{v:08d}", "t", "2026-09-01T00:00:00Z", "PT1M", str(views), "1", "1",
+            rows.append((f"vid{v:08d}", "t", published, "PT1M", str(views), "1", "1",
                          "UC" + "b" * 22, day, dt.datetime.combine(day, dt.time(3))))
     flagged = growth_anomalies(spark.createDataFrame(rows, LANDING_DDL)).collect()
     spikes = {(r["video_id"], r["snapshot_date"]) for r in flagged if r["direction"] == "spike"}

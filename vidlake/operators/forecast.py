@@ -60,14 +60,15 @@ def _signed_log(c):
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: int = 20) -> DataFrame:
+def growth_anomalies(landing: DataFrame, threshold: float = 3.5, prior_points: int = 20) -> DataFrame:
     """Flag day-over-day view growth far from what the channel and video age predict.
 
     Growth is views per day since the video's previous snapshot, on a signed
     log scale.  Expected growth and spread are the median and the scaled median
     absolute deviation of that channel's growth in the same age bucket (days
-    since publish, doubling buckets); buckets with fewer than ``min_support``
-    observations fall back to all channels' growth at that age.  A point is
+    since publish, doubling buckets; videos without a valid publish time share
+    one), blended with those of all channels at that age, which weigh as much
+    as ``prior_points`` of the channel's own observations.  A point is
     flagged when its robust z-score exceeds ``threshold``.
     """
     days = with_counts(day_rows(landing, by_video_partitioning=True))
@@ -83,8 +84,9 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: in
                            F.to_date(F.substring("publishedAt", 1, 10)))
     age = F.datediff("snapshot_date", published_day)
     # Read by four aggregations and the scoring join: materialized once.
-    points = cut_lineage(growth.withColumn("age_days", age).where(F.col("age_days").isNotNull()).withColumns({
-        "age_bucket": F.floor(F.log2(F.greatest(F.col("age_days"), F.lit(0)) + 1)).cast("int"),
+    points = cut_lineage(growth.withColumn("age_days", age).withColumns({
+        "age_bucket": F.when(F.col("age_days").isNull(), -1).otherwise(
+            F.floor(F.log2(F.greatest(F.col("age_days"), F.lit(0)) + 1)).cast("int")),
         "g": _signed_log(F.col("per_day")),
     }))
 
@@ -99,9 +101,9 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, min_support: in
     by_age = robust(points, ["age_bucket"], "a")
     # One row per age bucket: at most about 20 (doubling buckets of days), so it is broadcast.
     scored = points.join(by_channel, ["channel_id", "age_bucket"]).join(F.broadcast(by_age), "age_bucket")
-    use_channel = F.col("c_n") >= min_support
-    center = F.when(use_channel, F.col("c_med")).otherwise(F.col("a_med"))
-    spread = F.greatest(F.when(use_channel, F.col("c_mad")).otherwise(F.col("a_mad")) * 1.4826, F.lit(1e-6))
+    weight = F.col("c_n") / (F.col("c_n") + prior_points)
+    center = weight * F.col("c_med") + (1 - weight) * F.col("a_med")
+    spread = F.greatest((weight * F.col("c_mad") + (1 - weight) * F.col("a_mad")) * 1.4826, F.lit(1e-6))
     z = (F.col("g") - center) / spread
     expected = F.signum(center) * F.expm1(F.abs(center))
     return scored.withColumn("robust_z", z).where(F.abs(F.col("robust_z")) > threshold).select(
