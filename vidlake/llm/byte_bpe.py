@@ -12,16 +12,18 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.llm.segments import WHITE_SPACE, Memo, encode_texts
+from vidlake.llm.segments import WHITE_SPACE, windows
 from vidlake.sources.shipping import ship_package
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -31,10 +33,11 @@ _ID_BITS = 20  # pairs of ids, and ranks with positions, are packed into one int
 
 
 # Words with the white space before them, and what follows a Latin word from an
-# ASCII mark or digit on.  No match of the split pattern crosses such a cut.
+# ASCII mark or digit on; a single line break before a word stands alone.  No
+# match of the split pattern crosses such a cut.
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _SEGMENT = re.compile(
-    f"[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[!-@\\[-`{{-\x7f{WHITE_SPACE}]|\\Z)|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+")
+    f"\\n(?=[^{WHITE_SPACE}])|[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[!-@\\[-`{{-\x7f{WHITE_SPACE}]|\\Z)|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+")
 
 
 class PerfectHash:
@@ -90,10 +93,12 @@ class ByteBpe:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.token = {rank: token for token, rank in ranks.items()}
+        self._token = np.full(max(ranks.values()) + 1, None, dtype=object)
+        self._token[list(ranks.values())] = list(ranks)
         self._hash = PerfectHash(list(ranks))
         self._rank_at = [ranks[key] for key in self._hash.key_at]
         self._byte = [ranks[bytes([b])] for b in range(256)]
+        self._byte_pair = [ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)]
         # Two neighbours merge if their bytes together are a token.
         self._merge = {
             ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
@@ -115,15 +120,16 @@ class ByteBpe:
                 ids += self._merge_bytes(word)
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._token[ids].tolist())
 
     def _merge_bytes(self, word: bytes) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, until none can merge."""
         n = len(word)
         rank_of = self._merge.get
         ids = [*map(self._byte.__getitem__, word)]
-        pair = [rank_of(a << _ID_BITS | b, -1) for a, b in pairwise(ids)]
+        byte_pair = self._byte_pair
+        pair = [byte_pair[a << 8 | b] for a, b in pairwise(word)]
         pair.append(-1)
         heap = [rank * n + i for i, rank in enumerate(pair) if rank >= 0]
         if not heap:
@@ -152,10 +158,45 @@ class ByteBpe:
         return [i for i in ids if i >= 0]
 
 
+class _Known(dict):
+    """Results by key, worked out when first asked for.
+
+    There are two generations: once the younger one has ``limit`` keys it
+    becomes the older, whose keys are forgotten unless they are met again.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes], limit: int = 400_000):
+        super().__init__()
+        self._work_out = work_out
+        self._limit = limit
+        self._old: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self._limit:
+            self._old = dict(self)
+            self.clear()
+        found = self._old.get(key)
+        if found is None:
+            found = self._work_out(key)
+        self[key] = found
+        return found
+
+
+class TextEncoder:
+    """Encodes whole texts; a word met before is looked up."""
+
+    def __init__(self, bpe: ByteBpe):
+        self.bpe = bpe
+        self._ids_of = _Known(lambda segment: array("I", bpe.encode(segment)).tobytes()).__getitem__
+
+    def encode(self, text: str | None, size: int = 1 << 18) -> bytes:
+        """The ids of a text as unsigned 32-bit integers; a long text is cut into windows of about ``size``."""
+        return b"".join([b"".join(map(self._ids_of, _SEGMENT.findall(window))) for window in windows(text or "", size)])
+
+
 @lru_cache(maxsize=2)
-def _memo(path: str) -> tuple[ByteBpe, Memo[bytes]]:
-    bpe = ByteBpe(path)
-    return bpe, Memo(lambda new: [array("I", bpe.encode(s)).tobytes() for s in new])
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(ByteBpe(path))
 
 
 def encode_documents(
@@ -171,10 +212,7 @@ def encode_documents(
     ship_package(docs.sparkSession)
 
     def encode(texts: pd.Series) -> pd.Series:
-        parts: list[list[bytes]] = [[] for _ in range(len(texts))]
-        for i, ids in encode_texts(texts, _memo(path)[1], _SEGMENT.findall):
-            parts[i].append(b"".join(ids))
-        return pd.Series([b"".join(p) for p in parts])
+        return pd.Series([*map(_encoder(path).encode, texts)], dtype=object)
 
     return docs.withColumn(ids_column, F.pandas_udf(encode, "binary")(F.col(text_column)))
 
@@ -187,7 +225,7 @@ def decode_documents(
     ship_package(docs.sparkSession)
 
     def decode(ids: pd.Series) -> pd.Series:
-        bpe = _memo(path)[0]
-        return pd.Series([None if x is None else bpe.decode(array("I", x).tolist()) for x in ids])
+        bpe = _encoder(path).bpe
+        return pd.Series([None if x is None else bpe.decode(np.frombuffer(x, dtype="<u4")) for x in ids])
 
     return docs.withColumn(decoded_column, F.pandas_udf(decode, "binary")(F.col(ids_column)))
