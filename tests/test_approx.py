@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vidlake.functions import count_value, duration_seconds, is_time_only
+from vidlake.operators.metrics import approx_distinct_videos_per_channel
 from vidlake.operators.snapshots import day_rows, latest_rows
 from vidlake.plans import landing_reports as lr
 from vidlake.sources.tables import landing
@@ -55,3 +56,11 @@ def test_view_quantiles_within_rank_error(spark, tables):
         assert r["videos"] == len(vals)
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             assert _within_rank(vals, r[col], q), (r["snapshot_date"], col)
+
+
+def test_distinct_videos_of_small_channels_are_exact(spark):
+    rows = spark.range(24_000).select(
+        (F.col("id") % 2000).cast("string").alias("channel_id"), F.lit("2026-09-30").cast("date").alias("snapshot_date"),
+        F.col("id").cast("string").alias("video_id"))
+    got = approx_distinct_videos_per_channel(rows.union(rows))
+    assert got.where("approx_videos <> 12 or rows <> 24").isEmpty()

@@ -38,6 +38,19 @@ def test_forecast_of_single_point_is_flat(spark):
     assert out["forecast_views"] == 500 and out["points"] == 1
 
 
+def test_forecast_is_for_the_day_after_the_tables_latest(spark):
+    # Made-up videos: one gains 10 views a day and was last seen two days before the other.
+    def row(video, day, views):
+        return (video, "t", "2026-01-01T00:00:00Z", "PT1M", str(views), "1", "1", "UC" + "a" * 22,
+                dt.date(2026, 9, day), dt.datetime(2026, 9, day, 3))
+
+    rows = [row("v0000000001", day, 100 + 10 * day) for day in range(1, 29)] + [row("v0000000002", 30, 5)]
+    out = {r["video_id"]: r for r in view_forecast(spark.createDataFrame(rows, LANDING_DDL)).collect()}
+    assert {r["forecast_date"] for r in out.values()} == {dt.date(2026, 10, 1)}
+    assert out["v0000000001"]["points"] == 28
+    assert abs(out["v0000000001"]["forecast_views"] - (380 + 3 * 10)) <= 1
+
+
 @pytest.mark.parametrize("published", ["2026-09-01T00:00:00Z", None])
 def test_injected_spike_is_flagged(spark, published):
     # Made-up channel: 30 videos gaining about 100 views a day; one jumps by 50,000 on one day.

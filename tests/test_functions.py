@@ -94,10 +94,10 @@ def test_counters(spark):
 
 
 def test_canonical_handle(spark):
-    vals = ["@MrBeast", "mrbeast", "  @MRBEAST ", "@@twice", "\tÉcole\n"]
+    vals = ["@TealKettle", "tealkettle", "  @TEALKETTLE ", "@@twice", "\tÉcole\n"]
     df = spark.createDataFrame([(v,) for v in vals], "h string")
     assert [r[0] for r in df.select(canonical_handle("h")).collect()] == [
-        "mrbeast", "mrbeast", "mrbeast", "@twice", "école"]
+        "tealkettle", "tealkettle", "tealkettle", "@twice", "école"]
 
 
 def test_json_presence_and_text(spark):
@@ -124,3 +124,12 @@ def test_json_presence_and_text(spark):
         True, None, True, None)
     assert (rows[1]["title_present"], rows[1]["stats_present"]) == (False, False)
     assert rows[5]["n"] == "5"
+
+
+def test_text_after_the_json_object_is_malformed(spark):
+    # Made-up bodies: whole objects first, then objects followed by more text.
+    good = ['{"a":1}', ' {"a":[1,"]"]} \n', "{}"]
+    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1},2] x', '{"a":1},']
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    got = {r[0]: r[1] for r in df.select("body", json_object("body").isNotNull()).collect()}
+    assert [got[b] for b in good + bad] == [True] * len(good) + [False] * len(bad)

@@ -15,12 +15,17 @@ from vidlake.functions._col import as_col
 
 # JSON allows space, tab, CR and LF before the first token.
 _OBJECT_START = r"\A[ \t\r\n]*\{"
+# Spark's parsers ignore what follows the first value.  In an array of the body
+# and this mark, the mark is the second element only if nothing follows the object.
+_END = "end of body"
 
 
 def json_object(body: Column | str) -> Column:
     """The body as a VARIANT when it parses as a single JSON object, else null."""
     col = as_col(body)
-    return F.when(col.rlike(_OBJECT_START), F.try_parse_json(col))
+    marked = F.concat(F.lit("["), col, F.lit(f',"{_END}"]'))
+    single = F.get_json_object(marked, "$[1]") == _END
+    return F.when(col.rlike(_OBJECT_START) & single, F.try_parse_json(col))
 
 
 def has_path(v: Column, path: str) -> Column:

@@ -16,40 +16,37 @@ from vidlake.functions import parse_utc_timestamp
 from vidlake.operators.snapshots import day_rows, with_counts
 from vidlake.sinks.workspace import cut_lineage
 
-# Most recent points per video used for the trend.
-FORECAST_POINTS = 7
 
+def view_forecast(landing: DataFrame, horizon_days: int = 1, half_life_days: float = 2.0) -> DataFrame:
+    """Forecast each video's views ``horizon_days`` after the table's latest snapshot.
 
-def view_forecast(landing: DataFrame, horizon_days: int = 1, points: int = FORECAST_POINTS) -> DataFrame:
-    """Forecast each video's views ``horizon_days`` after its latest snapshot.
-
-    The trend is a least-squares line through the video's most recent
-    ``points`` non-null view counts against the day number.  Counters rarely
-    fall, so the forecast never goes below the last observed value.  A video
-    with one point is forecast flat.
+    The trend is a least-squares line through all of the video's non-null view
+    counts against the day.  A count's weight halves with every
+    ``half_life_days`` before the video's last one.  Counters rarely fall, so
+    the forecast never goes below the last observed value.  A video with one
+    point is forecast flat.
     """
     days = with_counts(day_rows(landing, by_video_partitioning=True)).where(F.col("views").isNotNull())
-    recent = days.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("video_id").orderBy(F.desc("snapshot_date")))
-    ).where(F.col("_r") <= points)
-    x = F.unix_date("snapshot_date").cast("double")
-    y = F.col("views").cast("double")
-    fit = recent.groupBy("video_id").agg(
-        F.count("*").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
+    last_date = F.max("snapshot_date").over(Window.partitionBy("video_id"))
+    x = F.datediff("snapshot_date", last_date).cast("double")
+    weighted = days.withColumn("x", x).withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days))
+    x, y, w = F.col("x"), F.col("views").cast("double"), F.col("w")
+    fit = weighted.groupBy("video_id").agg(
+        F.count("*").alias("n"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * y).alias("sxy"), F.sum(w * x * x).alias("sxx"),
         F.max(F.struct("snapshot_date", "views", "channel_id")).alias("last"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= 2) & (denom != 0),
-                   (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    target = F.date_add(F.col("last.snapshot_date"), horizon_days)
-    raw = F.col("last.views") + F.col("slope_per_day") * F.lit(float(horizon_days))
-    return fit.withColumn("slope_per_day", slope).select(
+    slope = F.when(F.col("n") >= 2, F.try_divide(
+        F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")))
+    target = F.date_add(landing.agg(F.max("snapshot_date")).scalar(), horizon_days)
+    ahead = F.datediff("forecast_date", "last.snapshot_date")
+    raw = F.col("last.views") + F.col("slope_per_day") * ahead
+    return fit.withColumns({"slope_per_day": F.coalesce(slope, F.lit(0.0)), "forecast_date": target}).select(
         "video_id",
         F.col("last.channel_id").alias("channel_id"),
         F.col("last.snapshot_date").alias("last_date"),
         F.col("last.views").alias("last_views"),
-        target.alias("forecast_date"),
+        "forecast_date",
         F.greatest(F.col("last.views").cast("double"), raw).cast("bigint").alias("forecast_views"),
         F.col("slope_per_day"),
         F.col("n").cast("int").alias("points"),

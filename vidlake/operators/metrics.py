@@ -208,14 +208,15 @@ def late_arrivals(landing: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_videos_per_channel(landing: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per channel and date: exact rows and a HyperLogLog++ estimate of distinct videos.
+def approx_distinct_videos_per_channel(landing: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Per channel and date: exact rows and a HyperLogLog estimate of distinct videos.
 
     Repeated rows hash to the same register and cannot inflate the estimate.
+    A sketch of few videos lists their hashes, so it is small and its count exact.
     """
     return landing.groupBy("channel_id", "snapshot_date").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("approx_videos"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", log2_registers)).cast("double").alias("approx_videos"),
     )
 
 
