@@ -103,6 +103,17 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
         assert (found[doc_id].n_lines, found[doc_id].n_dropped) == (len(lines), len(lines) - len(expected))
 
 
+def _lines_left(spark, rows):
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    return {r.doc_id: r.text.split("\n") for r in drop_recurring_lines(docs).collect()}
+
+
+def test_short_documents_lose_common_lines_that_are_most_of_their_text(spark):
+    common = [prose(k, 8) for k in range(3)]
+    rows = [(i, [*common, prose(50 + i, 12)]) for i in range(8)]
+    assert _lines_left(spark, rows) == {i: lines if i == 0 else lines[3:] for i, lines in rows}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_docs(spark)
     found = drop_recurring_lines(docs)

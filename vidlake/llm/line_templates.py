@@ -14,31 +14,48 @@ from pyspark.sql import functions as F
 from vidlake.sinks.workspace import work_dir
 
 _FIELD = "<*>"
+_UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
-def template_key(line: Column, depth: int = 3) -> Column:
-    """A 64-bit key of a line's template; null for a blank line.
+def line_tokens(line: Column) -> Column:
+    """The tokens of a line, those with digits replaced by a field mark."""
+    text = F.trim(line)
+    return F.split(F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^ ]*[0-9][^ ]*", _FIELD)).otherwise(text), " ")
+
 
-    The path in the tree is the number of tokens and the first ``depth``
-    tokens; the leaf keeps the constant tokens after them.
+def parse_lines(text: Column, depth: int = 3) -> Column:
+    """For each line of a text its ``leaf`` in the tree, its ``template`` (null for a blank line) and its ``words``.
+
+    In scripts without spaces every character counts as a word.
     """
-    text = F.trim(line)
-    tokens = F.split(F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^ ]*[0-9][^ ]*", _FIELD)).otherwise(text), " ")
-    return F.when(text != "", F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth), tokens))
+    def split(line: Column) -> Column:
+        unspaced = F.when(F.octet_length(line) > 2 * F.length(line), F.length(F.regexp_replace(line, _UNSPACED, "")))
+        return F.struct(line_tokens(line).alias("tokens"), F.coalesce(unspaced, F.lit(0)).alias("unspaced"))
+
+    def key(line: Column) -> Column:
+        tokens = line["tokens"]
+        size = F.size(tokens)
+        return F.struct(
+            F.when(size > depth, F.xxhash64(size, F.slice(tokens, 1, depth))).alias("leaf"),
+            F.when((size > 1) | (tokens[0] != ""), F.xxhash64(size, tokens)).alias("template"),
+            (size + line["unspaced"]).alias("words"))
+
+    return F.transform(F.transform(F.split(text, "\n"), split), key)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 5, long_line: int = 250, min_docs_long: int = 3, max_share: float = 0.5,
+    docs: DataFrame, min_docs: int = 5, long_line: int = 50, min_docs_long: int = 3, copy_similarity: float = 0.75,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Return all rows and columns, without lines whose template recurs across documents.
 
     A template recurs if at least ``min_docs`` documents have it, or
-    ``min_docs_long`` for lines of ``long_line`` characters or more.  The
+    ``min_docs_long`` for lines of more than ``long_line`` words.  The
     document with the least id among them keeps its lines; the others lose them.
-    Where more than ``max_share`` of a document's lines would go, it is a copy
-    of another document rather than a carrier of common lines, and stays as it
-    is for document-level deduplication.
+    A document is a copy of an earlier one if the lines first seen there make
+    up ``copy_similarity`` of the words that the two have together.  It keeps
+    these lines and loses the others, as the earlier one does, so that
+    document-level deduplication finds the two alike.
 
     Two columns are added or replaced: ``n_lines`` and ``n_dropped``.  Null
     and empty texts stay as they are, with 0 lines.  Repeated rows with one id
@@ -47,30 +64,30 @@ def drop_recurring_lines(
     """
     spark = docs.sparkSession
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("hash"))
-    lines = F.split(F.col(text_column), "\n")
 
     # One small row per document, written once: the templates of its lines in order.
     folder = work_dir(spark, "line-templates")
-    parsed = F.transform(lines, lambda line: F.struct(template_key(line).alias("template"), (F.length(line) >= long_line).alias("long")))
-    docs.where(F.length(text_column) > 0).select(key.alias("key"), parsed.alias("lines")).write.parquet(folder)
-    templates = spark.read.parquet(folder)
-
-    recurring = (
-        templates.select("key.id", F.explode(F.array_distinct("lines")).alias("line"))
-        .where("line.template is not null")
-        .groupBy("line.template")
-        .agg(F.count("*").alias("n_docs"), F.min("id").alias("first_id"), F.bool_or("line.long").alias("long"))
-        .where((F.col("n_docs") >= min_docs) | (F.col("long") & (F.col("n_docs") >= min_docs_long)))
-        .select("template", "first_id")
+    parsed = docs.where(F.length(text_column) > 0).select(key.alias("key"), parse_lines(F.col(text_column)).alias("lines"))
+    parsed.withColumn("size", F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])).write.parquet(f"{folder}/lines")
+    templates = spark.read.parquet(f"{folder}/lines")
+
+    distinct = templates.select("key", "size", F.explode(F.array_distinct("lines")).alias("line")).select("key", "size", "line.*")
+    placed = templates.select("key", "size", F.posexplode("lines").alias("at", "line")).select("key", "size", "at", "line.*")
+    documents = [F.count("*").alias("n_docs"), F.min("key.id").alias("first_id"), F.min_by("size", "key.id").alias("first_size"),
+                 F.max("words").alias("words")]
+    single = distinct.where("template is not null").groupBy("template").agg(*documents).withColumn("same", F.lit(1.0))
+    shared = (
+        single.where("n_docs > 1")
+        .select("template", "same", "first_id", "first_size",
+                ((F.col("n_docs") >= min_docs) | (F.col("words") > long_line) & (F.col("n_docs") >= min_docs_long)).alias("recurs"))
     )
     dropped = (
-        templates.select("key", F.size("lines").alias("total"), F.posexplode("lines").alias("at", "line"))
-        .select("key", "total", "at", F.col("line.template").alias("template"))
-        .join(recurring, "template")
+        placed.select("key", "size", "at", "template", "words").join(shared, "template")
         .where(~F.col("key.id").eqNullSafe(F.col("first_id")))
-        .groupBy("key", "total")
-        .agg(F.collect_set("at").alias("drop"))
-        .where(F.size("drop") <= max_share * F.col("total"))
+        .groupBy("key", "size", "first_id", "first_size")
+        .agg(F.sum(F.col("words") * F.col("same")).alias("common"), F.collect_list(F.when(F.col("recurs"), F.col("at"))).alias("drop"))
+        .where((F.size("drop") > 0) & (F.col("common") < copy_similarity * (F.col("size") + F.col("first_size") - F.col("common"))))
+        .groupBy("key").agg(F.flatten(F.collect_list("drop")).alias("drop"))
         .select(F.col("key").alias("drop_key"), "drop")
     )
     whole = docs.select(F.struct("*").alias("row"), key.alias("key"))
