@@ -114,6 +114,13 @@ def test_short_documents_lose_common_lines_that_are_most_of_their_text(spark):
     assert _lines_left(spark, rows) == {i: lines if i == 0 else lines[3:] for i, lines in rows}
 
 
+def test_lines_that_differ_in_words_share_a_template(spark):
+    start = prose(1, 3)
+    rows = [(i, [f"{start} shared by {prose(60 + i, 1)}x on the same page", prose(80 + i, 30)]) for i in range(6)]
+    other = [(10 + i, [f"{start} {prose(200 + i, 7)}", prose(90 + i, 30)]) for i in range(6)]
+    assert _lines_left(spark, rows + other) == {i: lines[1:] if 0 < i < 10 else lines for i, lines in rows + other}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_docs(spark)
     found = drop_recurring_lines(docs)

@@ -2,8 +2,9 @@
 
 Lines are parsed like log messages: by a tree of fixed depth whose first level
 is the number of tokens and whose next levels are the leading tokens, with
-tokens that hold digits read as variable fields.  The lines of a leaf with the
-same constant tokens share a template.
+tokens that hold digits read as variable fields.  Within a leaf, lines that
+agree with a more common line in at least half of their further positions
+share its template; the positions where they differ are fields too.
 """
 
 from __future__ import annotations
@@ -43,6 +44,45 @@ def parse_lines(text: Column, depth: int = 3) -> Column:
     return F.transform(F.transform(F.split(text, "\n"), split), key)
 
 
+def merge_templates(docs: DataFrame, lines: DataFrame, depth: int = 3, min_constant: float = 0.5) -> DataFrame:
+    """Map templates that differ in fields without digits to a common one: ``template, merged, same``.
+
+    ``docs`` has ``key, text``; ``lines`` has ``key, at, leaf, template`` for
+    the lines of leaves with several templates.  Every token votes for the most
+    common template of its leaf that has it in the same position.  A template
+    joins the one that gets the votes of at least ``min_constant`` of its
+    positions after the leading tokens.  ``same`` estimates the share of
+    passages of five words that the two have in common.
+    """
+    places = (
+        lines.groupBy("template", "leaf").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("place"))
+        .groupBy(F.col("place.key").alias("place_key"))
+        .agg(F.collect_list(F.struct("template", "leaf", "n", "place.at")).alias("places"))
+    )
+    tokens = (
+        docs.join(places, F.col("key") == F.col("place_key"))
+        .select(F.split("text", "\n").alias("split"), F.explode("places").alias("place"))
+        .select("place.*", line_tokens(F.col("split")[F.col("place.at")]).alias("tokens"))
+        .dropDuplicates(["template"])
+        .select("template", "leaf", "n", (min_constant * (F.size("tokens") - depth)).alias("needed"),
+                F.size(F.filter("tokens", lambda token, i: (i >= depth) & (token != _FIELD))).alias("constant"),
+                F.posexplode("tokens").alias("position", "token"))
+        .where((F.col("position") >= depth) & (F.col("token") != _FIELD))
+        .select("template", "n", "needed", "constant", F.xxhash64("leaf", "position", "token").alias("token"))
+    )
+    best = tokens.groupBy("token").agg(F.max(F.struct("n", "template"))["template"].alias("merged"))
+    joins = (
+        tokens.join(best, "token").groupBy("template", "needed", "constant", "merged").agg(F.count("*").alias("votes"))
+        .where((F.col("votes") >= F.col("needed")) & (F.col("template") != F.col("merged")))
+        .groupBy("template").agg(F.max(F.struct("votes", "merged", "constant")).alias("best"))
+        .select("template", "best.merged", F.greatest(F.lit(0.0), 1 - 5 * (1 - F.col("best.votes") / F.col("best.constant"))).alias("same"))
+    )
+    # A template that others join stays itself, so that each has one group.
+    centres = joins.select(F.col("merged").alias("template")).distinct()
+    return joins.join(centres, "template", "left_anti").unionByName(
+        centres.select("template", F.col("template").alias("merged"), F.lit(1.0).alias("same")))
+
+
 def drop_recurring_lines(
     docs: DataFrame, min_docs: int = 5, long_line: int = 50, min_docs_long: int = 3, copy_similarity: float = 0.75,
     id_column: str = "doc_id", text_column: str = "text",
@@ -72,12 +112,24 @@ def drop_recurring_lines(
     templates = spark.read.parquet(f"{folder}/lines")
 
     distinct = templates.select("key", "size", F.explode(F.array_distinct("lines")).alias("line")).select("key", "size", "line.*")
+    several = (
+        distinct.where("leaf is not null").groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
+        .where("a <> b").select("leaf")
+    )
     placed = templates.select("key", "size", F.posexplode("lines").alias("at", "line")).select("key", "size", "at", "line.*")
+    alike = placed.join(several, "leaf")
+    merge_templates(docs.select(key.alias("key"), F.col(text_column).alias("text")), alike).write.parquet(f"{folder}/merged")
+    merged = spark.read.parquet(f"{folder}/merged")
+
     documents = [F.count("*").alias("n_docs"), F.min("key.id").alias("first_id"), F.min_by("size", "key.id").alias("first_size"),
                  F.max("words").alias("words")]
-    single = distinct.where("template is not null").groupBy("template").agg(*documents).withColumn("same", F.lit(1.0))
+    single = distinct.where("template is not null").groupBy("template").agg(*documents).join(merged, "template", "left_anti").withColumn("same", F.lit(1.0))
+    groups = (
+        alike.join(merged, "template").groupBy("merged", "key", "size").agg(F.max("words").alias("words"))
+        .groupBy("merged").agg(*documents)
+    )
     shared = (
-        single.where("n_docs > 1")
+        single.unionByName(merged.join(groups, "merged").drop("merged")).where("n_docs > 1")
         .select("template", "same", "first_id", "first_size",
                 ((F.col("n_docs") >= min_docs) | (F.col("words") > long_line) & (F.col("n_docs") >= min_docs_long)).alias("recurs"))
     )
