@@ -121,6 +121,12 @@ def test_lines_that_differ_in_words_share_a_template(spark):
     assert _lines_left(spark, rows + other) == {i: lines[1:] if 0 < i < 10 else lines for i, lines in rows + other}
 
 
+def test_long_passages_go_from_the_second_document_on(spark):
+    passage, short = prose(1, 51), prose(2, 50)
+    rows = [(i, [prose(10 + i, 90), passage, short]) for i in range(2)]
+    assert _lines_left(spark, rows) == {0: rows[0][1], 1: [rows[1][1][0], short]}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_docs(spark)
     found = drop_recurring_lines(docs)

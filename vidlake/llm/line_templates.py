@@ -59,18 +59,21 @@ def merge_templates(docs: DataFrame, lines: DataFrame, depth: int = 3, min_const
         .groupBy(F.col("place.key").alias("place_key"))
         .agg(F.collect_list(F.struct("template", "leaf", "n", "place.at")).alias("places"))
     )
-    tokens = (
+    # Written once, as the texts are large and the tokens are read twice.
+    folder = work_dir(docs.sparkSession, "line-tokens")
+    rank = F.shiftleft("n", 32).bitwiseOR(F.col("template").bitwiseAND(F.lit(0xFFFFFFFF)))
+    (
         docs.join(places, F.col("key") == F.col("place_key"))
         .select(F.split("text", "\n").alias("split"), F.explode("places").alias("place"))
-        .select("place.*", line_tokens(F.col("split")[F.col("place.at")]).alias("tokens"))
-        .dropDuplicates(["template"])
-        .select("template", "leaf", "n", (min_constant * (F.size("tokens") - depth)).alias("needed"),
-                F.size(F.filter("tokens", lambda token, i: (i >= depth) & (token != _FIELD))).alias("constant"),
-                F.posexplode("tokens").alias("position", "token"))
-        .where((F.col("position") >= depth) & (F.col("token") != _FIELD))
-        .select("template", "n", "needed", "constant", F.xxhash64("leaf", "position", "token").alias("token"))
+        .select("place.*", line_tokens(F.col("split")[F.col("place.at")]).alias("all"))
+        .select("template", rank.alias("rank"), (min_constant * (F.size("all") - depth)).alias("needed"),
+                F.filter(F.transform("all", lambda token, i: F.when((i >= depth) & (token != _FIELD), F.xxhash64("leaf", i, token))),
+                         lambda token: token.isNotNull()).alias("tokens"))
+        .dropDuplicates(["template"]).write.parquet(folder)
     )
-    best = tokens.groupBy("token").agg(F.max(F.struct("n", "template"))["template"].alias("merged"))
+    tokens = docs.sparkSession.read.parquet(folder).select(
+        "template", "rank", "needed", F.size("tokens").alias("constant"), F.explode("tokens").alias("token"))
+    best = tokens.groupBy("token").agg(F.max_by("template", "rank").alias("merged"))
     joins = (
         tokens.join(best, "token").groupBy("template", "needed", "constant", "merged").agg(F.count("*").alias("votes"))
         .where((F.col("votes") >= F.col("needed")) & (F.col("template") != F.col("merged")))
@@ -84,7 +87,7 @@ def merge_templates(docs: DataFrame, lines: DataFrame, depth: int = 3, min_const
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 5, long_line: int = 50, min_docs_long: int = 3, copy_similarity: float = 0.75,
+    docs: DataFrame, min_docs: int = 5, long_line: int = 50, min_docs_long: int = 2, copy_similarity: float = 0.75,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Return all rows and columns, without lines whose template recurs across documents.
@@ -117,7 +120,8 @@ def drop_recurring_lines(
         .where("a <> b").select("leaf")
     )
     placed = templates.select("key", "size", F.posexplode("lines").alias("at", "line")).select("key", "size", "at", "line.*")
-    alike = placed.join(several, "leaf")
+    placed.join(several, "leaf").write.parquet(f"{folder}/alike")
+    alike = spark.read.parquet(f"{folder}/alike")
     merge_templates(docs.select(key.alias("key"), F.col(text_column).alias("text")), alike).write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
 
@@ -133,8 +137,9 @@ def drop_recurring_lines(
         .select("template", "same", "first_id", "first_size",
                 ((F.col("n_docs") >= min_docs) | (F.col("words") > long_line) & (F.col("n_docs") >= min_docs_long)).alias("recurs"))
     )
+    shared.write.parquet(f"{folder}/shared")
     dropped = (
-        placed.select("key", "size", "at", "template", "words").join(shared, "template")
+        placed.select("key", "size", "at", "template", "words").join(spark.read.parquet(f"{folder}/shared"), "template")
         .where(~F.col("key.id").eqNullSafe(F.col("first_id")))
         .groupBy("key", "size", "first_id", "first_size")
         .agg(F.sum(F.col("words") * F.col("same")).alias("common"), F.collect_list(F.when(F.col("recurs"), F.col("at"))).alias("drop"))
