@@ -12,6 +12,7 @@ import math
 import random
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -51,7 +52,7 @@ _CONTACT_WORDS = re.compile(r"phone|tel|call|mobile|fax|cell|mail|contact|reach|
 #: What may be personal beyond the fixed patterns.  The first group is the span.
 _GENERATORS = {
     "secret": [
-        re.compile(r"[:=][ \t]*[\"']?([^\s\"',;]{6,200})"),
+        re.compile(r"[:=][ \t]*[\"']?([^\s\"',;]{6,})"),
         re.compile(r"(?<![A-Za-z0-9_/+-])([A-Za-z0-9_/+-]*[0-9][A-Za-z0-9_/+=-]{14,})"),
     ],
     "account": [
@@ -126,7 +127,7 @@ def span_features(text: str, span: Span) -> list[float]:
     upper = sum(c.isupper() for c in value)
     lower = sum(c.islower() for c in value)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:], strict=False))
-    entropy = -sum(p * math.log2(p) for p in (value.count(c) / n for c in set(value)))
+    entropy = -sum(p * math.log2(p) for p in (k / n for k in Counter(value).values()))
     return [
         float(n), digits / n, upper / n, lower / n, (n - digits - upper - lower) / n, changes / n, entropy, float(digits),
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
