@@ -21,8 +21,10 @@ MIN_QUALITY = 0.7
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; without labelled documents all stay."""
     model = fit_quality_classifier(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.examples:
+        return docs
     return docs.where(quality_score(model, F.col("text")) >= MIN_QUALITY)
 
 

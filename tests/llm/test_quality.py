@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_good_quality
 from tests.conftest import data_dir
 from tests.llm.odd_rows import ODD_TEXTS, no_docs, odd_docs
 from vidlake.llm.boosting import fit_boosted_trees
@@ -78,3 +79,8 @@ def test_models_without_labels_are_constant(spark, tables):
     none = labels.limit(0)
     assert score_documents(docs, fit_quality_classifier(docs, none)).where("score <> 0.5").count() == 0
     assert apply_quality_rules(docs, fit_quality_rules(docs, none)).select("probability").distinct().count() == 1
+
+
+def test_all_documents_stay_without_labels(spark, tmp_out):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    assert keep_good_quality(spark, odd_docs(spark), tmp_out).count() == len(ODD_TEXTS)

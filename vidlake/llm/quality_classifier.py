@@ -101,6 +101,7 @@ class QualityClassifier:
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     temperature: float
+    examples: int
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """The probability of good quality for each text."""
@@ -209,10 +210,10 @@ def fit_quality_classifier(
     if len(np.unique(y[~test])) < 2 or not test.any():
         share = float(np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99))
         constant = (np.zeros((dimensions + 1, 1)), np.zeros(1), np.zeros(1), np.array([np.log(share / (1 - share))]))
-        return QualityClassifier(vocabulary, vectors, mean, scale, constant, 1.0)
+        return QualityClassifier(vocabulary, vectors, mean, scale, constant, 1.0, len(y))
     x = (x - mean) / scale
     layers = fit_network(x[~test], y[~test])
-    return QualityClassifier(vocabulary, vectors, mean, scale, layers, fit_temperature(_network(x[test], layers)[1], y[test]))
+    return QualityClassifier(vocabulary, vectors, mean, scale, layers, fit_temperature(_network(x[test], layers)[1], y[test]), len(y))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
