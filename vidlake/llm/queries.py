@@ -11,10 +11,13 @@ from vidlake.llm import (
     line_templates,
     ngram_join,
     packing,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
+    ranked_search,
     token_counts,
+    toxicity,
 )
 
 
@@ -89,3 +92,33 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of near copies among all documents, with each document's number of links."""
     return ngram_join.similar_documents(_documents(spark, tables_dir)).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a classifier fitted on labelled ones."""
+    docs = _documents(spark, tables_dir)
+    model = toxicity.fit_toxicity_classifier(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return toxicity.score_toxicity(docs, model)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For every document, its number of periodic runs, the one with most repetitions, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+
+    def more_often(best: Column, run: Column) -> Column:
+        longer = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | longer, run).otherwise(best)
+
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", F.reduce("runs", none, more_often)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
