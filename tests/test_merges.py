@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 from vidlake.operators import snapshots
+from vidlake.sinks.release import read_release
 from vidlake.sources.tables import landing
 
 
@@ -102,4 +103,4 @@ def test_a_failed_run_leaves_the_staged_table(spark, tmp_out):
     bad = _tables_with(spark, land.withColumn("duration", F.lit("PT99999999999999999999H")), os.path.join(tmp_out, "bad"))
     with pytest.raises(Exception):
         table_jobs.stage_narrow(spark, bad, target=target)
-    assert spark_rows(spark.read.parquet(target)) == staged
+    assert spark_rows(read_release(spark, target)) == staged

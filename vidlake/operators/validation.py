@@ -40,15 +40,6 @@ def landing_rule_checks(landing: DataFrame) -> DataFrame:
     return landing.withColumn("failed", failed_rules())
 
 
-def quarantined_landing_rows(landing: DataFrame) -> DataFrame:
-    """Landing rows that break at least one rule, with the rule names."""
-    failed = failed_rules()
-    return landing.select(
-        "video_id", "channel_id", "snapshot_date", "loaded_at",
-        F.explode(F.when(F.size(failed) > 0, F.array(failed))).alias("failed"),
-    )
-
-
 def clean_landing_rows(landing: DataFrame) -> DataFrame:
     """Landing rows that pass every rule, unchanged."""
     return landing.where(F.size(failed_rules()) == 0)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.functions import duration_seconds
 from vidlake.operators import staging
-from vidlake.schemas import STAGED_NARROW_COLUMNS, STAGED_NARROW_DDL, STAGED_WIDE_COLUMNS
+from vidlake.plans.table_jobs import RUN_DATE, extract_archived
+from vidlake.schemas import RECORD_COLUMNS, RECORD_DDL, STAGED_NARROW_COLUMNS, STAGED_NARROW_DDL, STAGED_WIDE_COLUMNS
 from vidlake.sinks import csv as csv_sink
-from vidlake.sinks.files import HadoopFs
-from vidlake.sinks.tables import append_table, replace_partitions
+from vidlake.sinks.release import Release
+from vidlake.sinks.tables import write_table
 from vidlake.sinks.workspace import work_dir
 from vidlake.sources.tables import landing
 
@@ -40,41 +42,55 @@ def landing_csv_roundtrip(spark: SparkSession, tables_dir: str, root: str | None
     return csv_sink.read_landing(spark, out)
 
 
-
 def incremental_stage_by_date(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_dates: int | None = None
 ) -> DataFrame:
     """Stage landing date by date, skipping dates already finished.
 
     A date is pending when it is not recorded as finished, or when its landing
-    rows now include a ``loaded_at`` later than the one recorded.  Pending dates
-    are staged and each date's partition of ``{out_dir}/staged`` is replaced
-    whole; only then are the dates recorded in ``{out_dir}/progress``.  A run
-    stopped before recording leaves the date pending, and the next run replaces
-    its partition again, so no row is staged twice.  ``max_dates`` bounds how
+    rows now include a ``loaded_at`` later than the one recorded.  Each date is
+    published with its record in one step before the next one starts, so a
+    stopped run loses at most the date it was working on.  ``max_dates`` bounds how
     many dates one run takes (oldest first).
     """
-    out = out_dir or work_dir(spark, "incremental-stage")
-    staged_path, progress_path = f"{out}/staged", f"{out}/progress"
+    release = Release(spark, out_dir or work_dir(spark, "incremental-stage"))
     land = landing(spark, tables_dir)
+    staged = staging.stage_wide(land)
     # One row per snapshot date: the driver sees partition values, not data.
-    current = {r["snapshot_date"]: r["max_loaded"] for r in
-               land.groupBy("snapshot_date").agg(F.max("loaded_at").alias("max_loaded")).collect()}
-    fs = HadoopFs(spark, out)
-    recorded = {}
-    if fs.exists(progress_path):
-        for r in spark.read.parquet(progress_path).groupBy("snapshot_date").agg(
-                F.max("recorded_loaded_at").alias("rec")).collect():
-            recorded[r["snapshot_date"]] = r["rec"]
-    pending = sorted(d for d, latest in current.items() if d not in recorded or latest > recorded[d])
-    if max_dates is not None:
-        pending = pending[:max_dates]
-    if pending:
-        batch = land.where(F.col("snapshot_date").isin(pending))
-        replace_partitions(staging.stage_wide(batch), staged_path)
-        done = spark.createDataFrame(
-            [(d, current[d]) for d in pending], "snapshot_date DATE, recorded_loaded_at TIMESTAMP")
-        append_table(done, progress_path)
-    if not fs.exists(staged_path):
-        return spark.createDataFrame([], staging.stage_wide(land).schema)
-    return spark.read.parquet(staged_path).select(*STAGED_WIDE_COLUMNS)
+    current = dict(land.groupBy("snapshot_date").agg(F.unix_micros(F.max("loaded_at"))).collect())
+    finished = release.notes.get("finished", {})
+    pending = sorted(d for d, latest in current.items() if latest > finished.get(str(d), latest - 1))
+    for date in pending[:max_dates]:
+        release.write_partitions(staged.where(F.col("snapshot_date") == F.lit(date)), "snapshot_date", [date])
+        finished = finished | {str(date): current[date]}
+        release.publish(finished=finished)
+    return release.read_partitions("snapshot_date", staged.schema).select(*STAGED_WIDE_COLUMNS)
+
+
+def extract_and_stage_day(
+    spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Run one day end to end: extract all handles, land the day's CSV, stage it and replace the staged CSV table.
+
+    Under ``out_dir``, ``landing/snapshot_date=D`` holds the run's rows in the seven
+    extracted columns, ``failures/snapshot_date=D`` the handles and channels without
+    rows and why, and ``staged`` the staged table.  Only the run's date is replaced in the
+    first two.  Staging reads the landed file back; the staged table changes as a
+    whole (see ``sinks.release``), so a run that fails leaves the previous one in place.  A day without
+    rows leaves files with headers only.
+    """
+    out = (out_dir or work_dir(spark, "extract-and-stage")).rstrip("/")
+    run = extract_archived(spark, tables_dir, run_date)
+    csv_sink.write_landing_date(run.rows.select(*RECORD_COLUMNS), f"{out}/landing", run_date)
+    write_table(run.failures, f"{out}/failures/snapshot_date={run_date}")
+    landed = spark.read.options(**csv_sink.READ_OPTIONS).schema(RECORD_DDL).csv(f"{out}/landing/snapshot_date={run_date}")
+    staged = staging.keep_time_only(landed).withColumn("duration_total_seconds", duration_seconds("duration"))
+    release = staged_csv(spark, f"{out}/staged")
+    release.write("staged", staging.select_narrow(staged))
+    release.publish(run_date=run_date)
+    return release.read("staged")
+
+
+def staged_csv(spark: SparkSession, root: str) -> Release:
+    """The staged table kept as CSV under ``root``."""
+    return Release(spark, root, "csv", csv_sink.WRITE_OPTIONS, csv_sink.READ_OPTIONS)

@@ -9,20 +9,23 @@ checkpoint folder), performs its writes and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.operators import audit, extraction, snapshots, staging, validation
 from vidlake.operators.responses import REQUEST_KEYS, latest_ok
-from vidlake.schemas import ARCHIVE_TABLES, LANDING_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
+from vidlake.schemas import ARCHIVE_TABLES, LANDING_COLUMNS, RECORD_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
 from vidlake.sinks.csv import write_landing_date
 from vidlake.sinks.files import HadoopFs
+from vidlake.sinks.release import Release
 from vidlake.sinks.tables import replace_partitions, write_partitioned, write_table
 from vidlake.sinks.workspace import cut_lineage, work_dir
-from vidlake.sources.tables import landing, read_table
+from vidlake.sources.tables import data_files, landing, read_table, table_path
 
 RUN_DATE = "2026-10-01"
+HISTORY_COLUMNS = ["video_id", "valid_from", "title", "duration", "valid_to", "is_current", "days_seen"]
 
 
 def _out(spark: SparkSession, given: str | None, name: str) -> str:
@@ -36,19 +39,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stage_wide(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stage all landed rows (time-only durations, parts in seconds) as the staged table.
 
-    The table is replaced whole and partitioned by ``snapshot_date``.
+    The table is replaced as a whole (see ``sinks.release``).  Rows stay in the tasks that
+    read them, so files keep landing's order by time and a filter on dates skips most of them.
     """
-    out = _out(spark, target, "staged-wide")
-    write_partitioned(staging.stage_wide(landing(spark, tables_dir)), out, "snapshot_date")
-    return spark.read.parquet(out).select(*STAGED_WIDE_COLUMNS)
+    release = Release(spark, _out(spark, target, "staged-wide"))
+    release.write("staged", staging.stage_wide(landing(spark, tables_dir)))
+    release.publish()
+    return release.read("staged").select(*STAGED_WIDE_COLUMNS)
 
 
 def stage_narrow(spark: SparkSession, tables_dir: str, snapshot_date=None, target: str | None = None) -> DataFrame:
-    """Stage one date (default: latest) into the eight narrow columns, replacing the staged table."""
-    out = _out(spark, target, "staged-narrow")
-    # Computed in full first, so that a row that fails the job leaves the old table in place.
-    write_table(cut_lineage(staging.stage_narrow(landing(spark, tables_dir), snapshot_date)), out)
-    return spark.read.parquet(out).select(*STAGED_NARROW_COLUMNS)
+    """Stage one date (default: latest) into the eight narrow columns, replacing the staged table.
+
+    A run that fails or stops leaves the previous table in place.
+    """
+    release = Release(spark, _out(spark, target, "staged-narrow"))
+    release.write("staged", staging.stage_narrow(landing(spark, tables_dir), snapshot_date))
+    release.publish()
+    return release.read("staged").select(*STAGED_NARROW_COLUMNS)
 
 
 def dedupe_landing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -78,15 +86,15 @@ def dedupe_landing(spark: SparkSession, tables_dir: str, target: str | None = No
 def landing_row_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine landing rows that break format rules; pass the others on unchanged.
 
-    One pass over landing writes ``checked``, partitioned by ``status`` and
-    date: ``status=quarantine`` holds the rows with the names of their broken
+    One pass over landing, without a shuffle, writes ``checked``, partitioned by
+    ``status``: ``status=quarantine`` holds the rows with the names of their broken
     rules, ``status=validated`` the clean rows, read back unchanged by
     ``validated_rows``.  Returns the quarantine.
     """
     out = _out(spark, out_dir, "landing-validation")
     checked = validation.landing_rule_checks(landing(spark, tables_dir)).withColumn(
         "status", F.when(F.size("failed") == 0, F.lit("validated")).otherwise(F.lit("quarantine")))
-    write_partitioned(checked, f"{out}/checked", "status", "snapshot_date")
+    checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked")
     rows = spark.read.parquet(f"{out}/checked")
     return rows.where(F.col("status") == "quarantine").select(
         "video_id", "channel_id", "snapshot_date", "loaded_at", "failed")
@@ -134,90 +142,108 @@ def latest_responses(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/requests")
 
 
+def _newly_landed(spark: SparkSession, tables_dir: str, release: Release) -> tuple[DataFrame, DataFrame | None]:
+    """The files of landing, and the rows in those that the release does not know yet; None if it has to be built anew.
+
+    Files are told by name, size and time of change, so neither the time stamps of
+    rows nor the order in which files arrive matter.  A file that changed or is gone
+    makes all earlier results doubtful.
+    """
+    files = cut_lineage(data_files(spark, table_path(tables_dir, "landing_videos")))
+    known = release.read("landed_files") if "landed_files" in release else None
+    if known is None or not known.join(files, files.columns, "left_anti").isEmpty():
+        return files, None
+    # Names of files that arrived since the last run: no more than the driver lists to read them.
+    paths = [r["path"] for r in files.join(known, files.columns, "left_anti").select("path").collect()]
+    rows = landing(spark, tables_dir)
+    return files, spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
+
+
+def _redone(land: DataFrame, fresh: DataFrame, through) -> DataFrame | None:
+    """Videos with fresh rows for dates up to ``through``, which are computed anew from all their rows; None without any."""
+    late = cut_lineage(fresh.where(F.col("snapshot_date") <= F.lit(through).cast("date")).select("video_id").distinct())
+    return None if late.isEmpty() else late
+
+
 def scd2_video_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the type-2 history table of each video's title and duration.
 
-    Dates later than the last merged one are merged into the stored history,
-    closing superseded versions; the first run builds it from all dates.  Each
-    run records the last merged date and the greatest ``loaded_at`` it saw; if
-    landing later holds newer rows for dates already merged (a day landed
-    again), the history is rebuilt instead, so it never keeps a superseded load.
+    Files landed since the last run are merged into the stored history, closing
+    superseded versions.  Videos with new rows for dates merged before are computed
+    anew from all their rows, so the table equals one built from scratch.  The history
+    and the record of merged files are published together.
     """
-    out = _out(spark, target, "scd2-history")
-    table, progress = f"{out}/history", f"{out}/progress"
+    release = Release(spark, _out(spark, target, "scd2-history"))
+    files, fresh = _newly_landed(spark, tables_dir, release)
     land = landing(spark, tables_dir)
-    latest, loaded = land.agg(F.max("snapshot_date"), F.max("loaded_at")).first()
-    done = None
-    if _exists(spark, progress):
-        done = spark.read.parquet(progress).orderBy(F.desc("merged_through"), F.desc("seen_loaded_at")).first()
-    if latest is None:
-        return spark.read.parquet(table) if _exists(spark, table) else snapshots.scd2_history(land)
-    rebuild = done is None or not land.where(
-        (F.col("snapshot_date") <= F.lit(done["merged_through"]))
-        & (F.col("loaded_at") > F.lit(done["seen_loaded_at"]))
-    ).isEmpty()
-    if rebuild:
-        write_table(cut_lineage(snapshots.scd2_history(land)), table)
-    elif latest > done["merged_through"]:
-        merged = cut_lineage(snapshots.merge_scd2(
-            spark.read.parquet(table), land.where(F.col("snapshot_date") > F.lit(done["merged_through"]))))
-        write_table(merged, table)
-    if rebuild or latest > done["merged_through"]:
-        spark.createDataFrame([(latest, loaded)], "merged_through DATE, seen_loaded_at TIMESTAMP").write.mode(
-            "append").parquet(progress)
-    return spark.read.parquet(table)
+    if fresh is not None and fresh.isEmpty():
+        return release.read("history")
+    if fresh is None or release.notes["merged_through"] is None:
+        history = snapshots.scd2_history(land)
+    else:
+        history = release.read("history")
+        late = _redone(land, fresh, release.notes["merged_through"])
+        if late is None:
+            history = snapshots.merge_scd2(history, fresh)
+        else:
+            merged = snapshots.merge_scd2(
+                history.join(late, "video_id", "left_anti"), fresh.join(late, "video_id", "left_anti"))
+            history = merged.unionByName(snapshots.scd2_history(land.join(late, "video_id", "left_semi")))
+    release.write("history", history.select(*HISTORY_COLUMNS))
+    release.write("landed_files", files)
+    release.publish(merged_through=_latest_date(land))
+    return release.read("history")
+
+
+def _latest_date(land: DataFrame) -> str | None:
+    return land.agg(F.max("snapshot_date").cast("string")).first()[0]
 
 
 def upsert_video_latest(spark: SparkSession, tables_dir: str, target: str | None = None,
-                        checkpoint_every: int = 4, dates_per_merge: int = 1) -> DataFrame:
+                        checkpoint_every: int = 7, dates_per_merge: int = 1) -> DataFrame:
     """Maintain the current-state table: one row per video, merged one snapshot date at a time.
 
-    The stored table is the starting state.  Later dates than its greatest
-    ``last_date`` are merged; for the dates before, videos with rows loaded
-    since the last run are computed anew from all their rows, so late loads
-    count and re-running changes nothing.  Merges are chained in one plan, cut every ``checkpoint_every``
-    merges, and the table is replaced once at the end.  A backfill may merge
-    ``dates_per_merge`` dates at once; within a merge the dates still apply in
-    ascending order per video, so the table is the same.
+    Only files landed since the last run are merged.  Their day rows are written by
+    date, so each merge reads its own date; merges are chained in one plan, cut every
+    ``checkpoint_every`` merges.  Videos with new rows for dates merged before are
+    computed anew from all their rows.  State and record of merged files are published
+    together.  A backfill may merge ``dates_per_merge`` dates at once; within a merge the
+    dates still apply in ascending order per video, so the table is the same.
     """
-    out = _out(spark, target, "video-latest")
+    release = Release(spark, _out(spark, target, "video-latest"))
+    files, fresh = _newly_landed(spark, tables_dir, release)
     land = landing(spark, tables_dir)
-    record = f"{out}/_merged_loads"  # written after the table: without it the table is built anew
-    seen = spark.read.parquet(record).first()[0] if _exists(spark, record) else None
-    loaded = land.agg(F.max("loaded_at")).first()[0]
-    state = spark.read.parquet(out) if seen is not None else None
-    through = state.agg(F.max("last_date")).first()[0] if state is not None else None
+    if fresh is not None and fresh.isEmpty():
+        return release.read("latest")
+    state = anew = None
+    if fresh is None or release.notes["merged_through"] is None:
+        fresh = land
+    else:
+        state = release.read("latest")
+        late = _redone(land, fresh, release.notes["merged_through"])
+        if late is not None:
+            anew = snapshots.upsert_latest_state(land.join(late, "video_id", "left_semi"))
+            state, fresh = (df.join(late, "video_id", "left_anti") for df in (state, fresh))
+    folder = work_dir(spark, "day-rows")
+    write_partitioned(snapshots.day_rows(fresh), folder, "snapshot_date")
+    days = spark.read.schema(land.schema).parquet(folder)
     # One row per snapshot date: partition values, not data.
-    dates = sorted(r[0] for r in land.select("snapshot_date").distinct().collect())
-    pending = [d for d in dates if through is None or d > through]
-    late = False
-    if through is not None:
-        merged = land.where(F.col("snapshot_date") <= F.lit(through))
-        touched = cut_lineage(merged.where(F.col("loaded_at") > F.lit(seen)).select("video_id").distinct())
-        late = not touched.isEmpty()
-        if late:
-            anew = snapshots.upsert_latest_state(merged.join(touched, "video_id", "left_semi"))
-            state = cut_lineage(state.join(touched, "video_id", "left_anti").unionByName(anew.select(*state.columns)))
-    if pending:
-        # Day rows of every pending date, reduced once; each merge reads its date from here.
-        days = cut_lineage(snapshots.day_rows(land.where(F.col("snapshot_date") >= F.lit(pending[0]))))
-    groups = [pending[i:i + dates_per_merge] for i in range(0, len(pending), dates_per_merge)]
-    for i, group in enumerate(groups, 1):
-        batch = days.where(F.col("snapshot_date").isin(group))
+    dates = sorted(r[0] for r in days.select("snapshot_date").distinct().collect())
+    for i, start in enumerate(range(0, len(dates), dates_per_merge), 1):
+        batch = days.where(F.col("snapshot_date").isin(dates[start:start + dates_per_merge]))
         state = snapshots.merge_latest_state(state, batch, reduced=True)
         if i % checkpoint_every == 0:
             state = cut_lineage(state)
     if state is None:
-        return spark.createDataFrame([], snapshots.STATE_DDL)
-    if pending or late:
-        # The table may be an input of the plan: materialize before replacing it.
-        write_table(cut_lineage(state), out)
-        write_table(spark.createDataFrame([(loaded,)], "loaded_at TIMESTAMP"), record)
-    return spark.read.parquet(out)
+        state = spark.createDataFrame([], snapshots.STATE_DDL)
+    release.write("latest", state if anew is None else state.unionByName(anew.select(*state.columns)))
+    release.write("landed_files", files)
+    release.publish(merged_through=_latest_date(land))
+    return release.read("latest")
 
 
-def _run(spark: SparkSession, tables_dir: str, run_date: str, landing_root: str | None):
-    root = _out(spark, landing_root, "archived-run")
+def extract_archived(spark: SparkSession, tables_dir: str, run_date: str) -> extraction.Extraction:
+    """The extraction of every listed handle against the archived responses, with its rows computed once."""
     run = extraction.extract(
         read_table(spark, tables_dir, "channel_handles"),
         read_table(spark, tables_dir, "channel_responses"),
@@ -225,15 +251,19 @@ def _run(spark: SparkSession, tables_dir: str, run_date: str, landing_root: str
         read_table(spark, tables_dir, "video_batches"),
         run_date,
     )
-    rows = cut_lineage(run.rows)
+    return replace(run, rows=cut_lineage(run.rows))
+
+
+def _run(spark: SparkSession, tables_dir: str, run_date: str, landing_root: str | None):
+    root = _out(spark, landing_root, "archived-run")
+    run = extract_archived(spark, tables_dir, run_date)
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    landed = rows.select(
-        "video_id", "title", "publishedAt", "duration", "viewCount", "likeCount", "commentCount",
-        "channel_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    landed = run.rows.select(
+        *RECORD_COLUMNS, "channel_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
     write_landing_date(landed, root, run_date)
     failures = f"{root}/_failures/snapshot_date={run_date}"
     write_table(run.failures, failures)
-    return rows, spark.read.parquet(failures)
+    return run.rows, spark.read.parquet(failures)
 
 
 def extract_landing(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE,

@@ -9,17 +9,10 @@ RECORD_COLUMNS = [
 ]
 LANDING_COLUMNS = RECORD_COLUMNS + ["channel_id", "snapshot_date", "loaded_at"]
 
-LANDING_DDL = (
-    "video_id STRING, title STRING, publishedAt STRING, duration STRING, "
-    "viewCount STRING, likeCount STRING, commentCount STRING, channel_id STRING, "
-    "snapshot_date DATE, loaded_at TIMESTAMP"
-)
+RECORD_DDL = ", ".join(f"{name} STRING" for name in RECORD_COLUMNS)
+LANDING_DDL = f"{RECORD_DDL}, channel_id STRING, snapshot_date DATE, loaded_at TIMESTAMP"
 # Landing CSV files carry every column but the partition column.
-LANDING_FILE_DDL = (
-    "video_id STRING, title STRING, publishedAt STRING, duration STRING, "
-    "viewCount STRING, likeCount STRING, commentCount STRING, channel_id STRING, "
-    "loaded_at TIMESTAMP"
-)
+LANDING_FILE_DDL = f"{RECORD_DDL}, channel_id STRING, loaded_at TIMESTAMP"
 
 DURATION_PART_COLUMNS = ["hours", "minutes", "seconds", "total_seconds"]
 STAGED_WIDE_COLUMNS = LANDING_COLUMNS + DURATION_PART_COLUMNS

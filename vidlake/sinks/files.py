@@ -29,14 +29,22 @@ class HadoopFs:
     def list_files(self, p: str) -> list[str]:
         return [str(s.getPath().toString()) for s in self._fs.listStatus(self.path(p)) if s.isFile()]
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self.path(src), self.path(dst)))
+    def list_names(self, p: str) -> set[str]:
+        """Names of the files and folders in a folder."""
+        return {str(s.getPath().getName()) for s in self._fs.listStatus(self.path(p))}
+
+    def move(self, src: str, dst: str) -> None:
+        """Rename ``src`` to ``dst``, which must not exist."""
+        self._rename(src, dst, "NONE")
 
     def replace(self, src: str, dst: str) -> None:
         """Rename ``src`` onto ``dst``, replacing it in one step where the file system can."""
+        self._rename(src, dst, "OVERWRITE")
+
+    def _rename(self, src: str, dst: str, option: str) -> None:
         jvm = self._jvm
         rename_opt = jvm.org.apache.hadoop.fs.Options.Rename
-        opts = self._jvm_array(rename_opt, [rename_opt.OVERWRITE])
+        opts = self._jvm_array(rename_opt, [getattr(rename_opt, option)])
         target = self.path(dst)
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf)
         fc.rename(self.path(src), target, opts)
