@@ -245,3 +245,19 @@ def unique_video_items(video_batches: DataFrame, columns: list[Column] | None =
     w = Window.partitionBy("video_id").orderBy(
         F.desc("fetched_at"), F.desc("response_id"), F.asc("item_no"))
     return items.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def unavailable_videos(video_batches: DataFrame) -> DataFrame:
+    """Ids that were asked for and that no answer returned: ``video_id``, once each.
+
+    An answer counts if its body is a JSON object with an array of items, also an
+    empty one; a request without such an answer proves nothing about its ids.
+    """
+    answers = with_decoded(latest_ok(video_batches, ["request_ids"])).select(
+        "request_ids", F.transform("_items", lambda x: text_at(x, "$.id")).alias("returned"))
+    # Both sides are exploded from the decoded answers in one pass.
+    ids = answers.select(F.explode(F.when(F.col("returned").isNotNull(), F.concat(
+        F.transform(F.split("request_ids", ","), lambda x: F.struct(x.alias("video_id"), F.lit(False).alias("returned"))),
+        F.transform("returned", lambda x: F.struct(x.alias("video_id"), F.lit(True).alias("returned"))),
+    ))).alias("id")).select("id.*")
+    return ids.groupBy("video_id").agg(F.max("returned").alias("returned")).where("not returned").select("video_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.operators import forecast, metrics, snapshots, staging
+from vidlake.operators import comparisons, forecast, metrics, snapshots, staging
 from vidlake.sources.tables import landing
 
 
@@ -126,10 +126,6 @@ def landing_staging_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
     return staging.landing_staging_reconcile(landing(spark, tables_dir))
 
 
-
-
-
-
 def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's forecast view count at the next daily snapshot."""
     return forecast.view_forecast(landing(spark, tables_dir))
@@ -143,3 +139,13 @@ def growth_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and publish-week cohort: share of the cohort landed on each snapshot date."""
     return metrics.channel_cohort_retention(landing(spark, tables_dir))
+
+
+def upload_vs_previous_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each new upload ranked by views among its channel's ten uploads before it, at the same age."""
+    return comparisons.upload_vs_previous(landing(spark, tables_dir))
+
+
+def retitle_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each changed title, the change of view growth beyond that of the channel's other videos."""
+    return comparisons.retitle_effect(landing(spark, tables_dir))

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.operators import audit, extraction, snapshots, staging, validation
-from vidlake.operators.responses import REQUEST_KEYS, latest_ok
+from vidlake.operators.responses import REQUEST_KEYS, latest_ok, unavailable_videos
 from vidlake.schemas import ARCHIVE_TABLES, LANDING_COLUMNS, RECORD_COLUMNS, STAGED_NARROW_COLUMNS, STAGED_WIDE_COLUMNS
 from vidlake.sinks.csv import write_landing_date
 from vidlake.sinks.files import HadoopFs
 from vidlake.sinks.release import Release
-from vidlake.sinks.tables import replace_partitions, write_partitioned, write_table
+from vidlake.sinks.tables import rebalanced, replace_partitions, write_partitioned, write_table
 from vidlake.sinks.workspace import cut_lineage, work_dir
 from vidlake.sources.tables import data_files, landing, read_table, table_path
 
@@ -83,6 +83,41 @@ def dedupe_landing(spark: SparkSession, tables_dir: str, target: str | None = No
     return spark.read.parquet(out).select(*LANDING_COLUMNS)
 
 
+def purge_unavailable_videos(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Keep a landing table without the videos that the archived run asked for and no longer got.
+
+    The table is partitioned by date.  A date is written when rows landed on it or other
+    videos became unavailable since the last run, so a second run deletes and
+    writes nothing.  ``purged`` (see ``purged_videos``) names the deleted videos with their row counts; it is
+    published together with the dates.
+    """
+    release = Release(spark, _out(spark, target, "landing-purged"))
+    land = landing(spark, tables_dir)
+    gone = cut_lineage(unavailable_videos(read_table(spark, tables_dir, "video_batches")))
+    marked = land.join(gone.withColumn("gone", F.lit(True)), "video_id", "left")
+    deleted = cut_lineage(marked.groupBy("snapshot_date", F.when(F.col("gone"), F.col("video_id")).alias("video_id")).agg(
+        F.count("*").alias("rows"), F.unix_micros(F.max("loaded_at")).alias("loaded")))
+    state = F.concat_ws(
+        " ", F.sum("rows"), F.max("loaded"), F.coalesce(F.sum(F.when(F.col("video_id").isNotNull(), F.col("rows"))), F.lit(0)),
+        F.bit_xor(F.xxhash64("video_id", "rows")))
+    # One row per snapshot date: partition values, not data.
+    current = {str(date): found for date, found in deleted.groupBy("snapshot_date").agg(state).collect()}
+    dates = sorted(date for date, found in current.items() if release.notes.get("dates", {}).get(date) != found)
+    dropped = sorted(set(release.notes.get("dates", {})) - set(current))
+    if dates or dropped:
+        chosen = land.where(F.col("snapshot_date").isin([dt.date.fromisoformat(date) for date in dates]))
+        release.write_partitions(
+            rebalanced(chosen.join(gone, "video_id", "left_anti"), "snapshot_date"), "snapshot_date", dates + dropped)
+        release.write("purged", deleted.where("video_id is not null").groupBy("video_id").agg(F.sum("rows").alias("deleted_rows")))
+        release.publish(dates=current)
+    return release.read_partitions("snapshot_date", land.schema).select(*LANDING_COLUMNS)
+
+
+def purged_videos(spark: SparkSession, target: str) -> DataFrame:
+    """The videos deleted by ``purge_unavailable_videos``: ``video_id, deleted_rows``."""
+    return Release(spark, target).read("purged")
+
+
 def landing_row_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine landing rows that break format rules; pass the others on unchanged.
 
