@@ -147,7 +147,8 @@ def decode_pages(playlist_pages: DataFrame) -> DataFrame:
     """The page answering each ``(playlist_id, page_token)`` request, decoded.
 
     Columns: playlist_id, page_token, response_id, malformed, missing_video_id,
-    next_token (null on the last page), video_ids (item order, empty when no items).
+    next_token (null on the last page), video_ids (item order, empty when no items),
+    and page_no where the pages have it.
     """
     chosen = with_decoded(latest_ok(playlist_pages, ["playlist_id", "page_token"]))
     items = F.coalesce(F.col("_items"), F.array().cast("array<variant>"))
@@ -157,6 +158,7 @@ def decode_pages(playlist_pages: DataFrame) -> DataFrame:
         (~_all_have(items, PAGE_REQUIRED)).alias("missing_video_id"),
         text_at(F.col("_v"), "$.nextPageToken").alias("next_token"),
         F.transform(items, lambda x: text_at(x, "$.contentDetails.videoId")).alias("video_ids"),
+        *(["page_no"] if "page_no" in playlist_pages.columns else []),
     )
 
 
