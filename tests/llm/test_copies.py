@@ -127,6 +127,22 @@ def test_long_passages_go_from_the_second_document_on(spark):
     assert _lines_left(spark, rows) == {0: rows[0][1], 1: [rows[1][1][0], short]}
 
 
+def test_documents_of_many_lines(spark):
+    """Quadratic work on the lines of a document would take hours here."""
+    common = [f"the line {prose(k, 3)} recurs" for k in range(30_000)]
+    rows = [(i, [*common, *(f"the line {prose(10**6 * i + k, 4)}" for k in range(10_000))]) for i in range(1, 7)]
+    left = _lines_left(spark, rows)
+    assert left[1] == rows[0][1] and all(not set(common) & set(left[i]) and len(left[i]) > 9_900 for i in range(2, 7))
+
+
+def test_lines_in_scripts_without_spaces(spark):
+    """Digits in a line do not make it equal to every other line with digits."""
+    own = [chr(0x4E00 + i) * 60 + f"{2000 + i}" + chr(0x5E00 + i) * 9 for i in range(12)]
+    shared = "".join(chr(0x6E00 + k) for k in range(60))
+    rows = [(i, [own[i], shared, own[i + 6]]) for i in range(6)]
+    assert _lines_left(spark, rows) == {i: lines if i == 0 else [lines[0], lines[2]] for i, lines in rows}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_docs(spark)
     found = drop_recurring_lines(docs)

@@ -15,33 +15,42 @@ from pyspark.sql import functions as F
 from vidlake.sinks.workspace import work_dir
 
 _FIELD = "<*>"
+#: A digit with the printable ASCII characters around it; no character is tried twice.
+_WITH_DIGIT = r"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
 _UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
-def line_tokens(line: Column) -> Column:
-    """The tokens of a line, those with digits replaced by a field mark."""
+def mask_digits(line: Column) -> Column:
+    """A trimmed line with whatever holds digits replaced by a field mark."""
     text = F.trim(line)
-    return F.split(F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[^ ]*[0-9][^ ]*", _FIELD)).otherwise(text), " ")
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, _WITH_DIGIT, _FIELD)).otherwise(text)
+
+
+def line_tokens(line: Column) -> Column:
+    """The tokens of a line, those with digits as field marks."""
+    return F.split(mask_digits(line), " ")
 
 
-def parse_lines(text: Column, depth: int = 3) -> Column:
+def parse_lines(text: Column, depth: int = 3, long_line: int = 50) -> Column:
     """For each line of a text its ``leaf`` in the tree, its ``template`` (null for a blank line) and its ``words``.
 
-    In scripts without spaces every character counts as a word.
+    In scripts without spaces every character counts as a word.  A template's lowest
+    bit tells if its lines have more than ``long_line`` words.
     """
-    def split(line: Column) -> Column:
-        unspaced = F.when(F.octet_length(line) > 2 * F.length(line), F.length(F.regexp_replace(line, _UNSPACED, "")))
-        return F.struct(line_tokens(line).alias("tokens"), F.coalesce(unspaced, F.lit(0)).alias("unspaced"))
+    def split(masked: Column) -> Column:
+        unspaced = F.when(F.octet_length(masked) > 2 * F.length(masked), F.length(F.regexp_replace(masked, _UNSPACED, "")))
+        return F.struct(F.split(masked, " ").alias("tokens"), F.coalesce(unspaced, F.lit(0)).alias("unspaced"))
 
     def key(line: Column) -> Column:
         tokens = line["tokens"]
         size = F.size(tokens)
+        words = size + line["unspaced"]
+        template = F.shiftleft(F.xxhash64(size, tokens), 1).bitwiseOR((words > long_line).cast("long"))
         return F.struct(
             F.when(size > depth, F.xxhash64(size, F.slice(tokens, 1, depth))).alias("leaf"),
-            F.when((size > 1) | (tokens[0] != ""), F.xxhash64(size, tokens)).alias("template"),
-            (size + line["unspaced"]).alias("words"))
+            F.when((size > 1) | (tokens[0] != ""), template).alias("template"), words.alias("words"))
 
-    return F.transform(F.transform(F.split(text, "\n"), split), key)
+    return F.transform(F.transform(F.transform(F.split(text, "\n"), mask_digits), split), key)
 
 
 def merge_templates(docs: DataFrame, lines: DataFrame, depth: int = 3, min_constant: float = 0.5) -> DataFrame:
@@ -64,8 +73,12 @@ def merge_templates(docs: DataFrame, lines: DataFrame, depth: int = 3, min_const
     rank = F.shiftleft("n", 32).bitwiseOR(F.col("template").bitwiseAND(F.lit(0xFFFFFFFF)))
     (
         docs.join(places, F.col("key") == F.col("place_key"))
-        .select(F.split("text", "\n").alias("split"), F.explode("places").alias("place"))
-        .select("place.*", line_tokens(F.col("split")[F.col("place.at")]).alias("all"))
+        .select(F.split("text", "\n").alias("split"), "places")
+        # Only the lines asked for leave the text, not the whole text once for each of them.
+        .select(F.explode(F.transform("places", lambda place: F.struct(
+            place["template"].alias("template"), place["leaf"].alias("leaf"), place["n"].alias("n"),
+            F.get("split", place["at"]).alias("line")))).alias("place"))
+        .select("place.*", line_tokens(F.col("place.line")).alias("all"))
         .select("template", rank.alias("rank"), (min_constant * (F.size("all") - depth)).alias("needed"),
                 F.filter(F.transform("all", lambda token, i: F.when((i >= depth) & (token != _FIELD), F.xxhash64("leaf", i, token))),
                          lambda token: token.isNotNull()).alias("tokens"))
@@ -110,16 +123,19 @@ def drop_recurring_lines(
 
     # One small row per document, written once: the templates of its lines in order.
     folder = work_dir(spark, "line-templates")
-    parsed = docs.where(F.length(text_column) > 0).select(key.alias("key"), parse_lines(F.col(text_column)).alias("lines"))
+    parsed = docs.where(F.length(text_column) > 0).select(
+        key.alias("key"), parse_lines(F.col(text_column), long_line=long_line).alias("lines"))
     parsed.withColumn("size", F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"])).write.parquet(f"{folder}/lines")
     templates = spark.read.parquet(f"{folder}/lines")
 
-    distinct = templates.select("key", "size", F.explode(F.array_distinct("lines")).alias("line")).select("key", "size", "line.*")
+    placed = templates.select("key", "size", F.posexplode("lines").alias("at", "line")).select("key", "size", "at", "line.*")
     several = (
-        distinct.where("leaf is not null").groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
+        placed.where("leaf is not null").groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"))
         .where("a <> b").select("leaf")
     )
-    placed = templates.select("key", "size", F.posexplode("lines").alias("at", "line")).select("key", "size", "at", "line.*")
+    # Distinct numbers are told apart in linear time, distinct structs are not.
+    distinct = templates.select("key", "size", F.explode(F.array_distinct(F.col("lines.template"))).alias("template")).withColumn(
+        "words", F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, long_line + 1).otherwise(0))
     placed.join(several, "leaf").write.parquet(f"{folder}/alike")
     alike = spark.read.parquet(f"{folder}/alike")
     merge_templates(docs.select(key.alias("key"), F.col(text_column).alias("text")), alike).write.parquet(f"{folder}/merged")
@@ -148,12 +164,14 @@ def drop_recurring_lines(
         .select(F.col("key").alias("drop_key"), "drop")
     )
     whole = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    joined = whole.join(dropped, F.col("key") == F.col("drop_key"), "left")
     text = F.col(f"row.`{text_column}`")
-    split = F.split(text, "\n")
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("drop", i)), "\n")
+    joined = whole.join(dropped, F.col("key") == F.col("drop_key"), "left").select(
+        "row", "drop", F.when(F.length(text) > 0, F.split(text, "\n")).alias("split"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("split") - 1), "drop")
+    # The lambda names the split text twice: Spark then splits a text once, and not anew for every line.
+    kept = F.array_join(F.transform(numbers, lambda i: F.when(i < F.size("split"), F.get("split", i))), "\n")
     result = {c: F.col(f"row.`{c}`") for c in docs.columns}
     result[text_column] = F.when(F.col("drop").isNull(), text).otherwise(kept)
-    result["n_lines"] = F.when(F.length(text) > 0, F.size(split)).otherwise(0)
+    result["n_lines"] = F.coalesce(F.array_size("split"), F.lit(0))
     result["n_dropped"] = F.coalesce(F.array_size("drop"), F.lit(0))
     return joined.select(*[value.alias(name) for name, value in result.items()])

@@ -47,6 +47,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _SECRET_WORDS = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|private|auth)[_ -]?key|credential|bearer", re.I)
 _ACCOUNT_WORDS = re.compile(r"ssn|social security|iban|account|passport|licen[cs]e no|tax id|national id|birth|born|dob", re.I)
+_REFERENCE_WORDS = re.compile(r"commit|revision|\brev\b|sha-?[0-9]*\b|md5|checksum|digest|hash|uuid|guid|\bid\b|isbn|issn|doi|version|build|order", re.I)
 _CONTACT_WORDS = re.compile(r"phone|tel|call|mobile|fax|cell|mail|contact|reach|write", re.I)
 
 #: What may be personal beyond the fixed patterns.  The first group is the span.
@@ -54,6 +55,7 @@ _GENERATORS = {
     "secret": [
         re.compile(r"[:=][ \t]*[\"']?([^\s\"',;]{6,})"),
         re.compile(r"(?<![A-Za-z0-9_/+-])([A-Za-z0-9_/+-]*[0-9][A-Za-z0-9_/+=-]{14,})"),
+        re.compile(r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+-----END [A-Z ]*PRIVATE KEY-----)"),
     ],
     "account": [
         re.compile(r"(?<![\w-])([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![\w-])"),
@@ -108,12 +110,11 @@ def base_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[Span]:
     """Spans that may be personal; they can overlap."""
-    digit, separator = _DIGIT.search(text), _SEPARATOR.search(text)
+    digit = _DIGIT.search(text)
+    needed = {("secret", 0): _SEPARATOR.search(text), ("secret", 2): "PRIVATE KEY" in text, ("contact", 1): "(" in text or "[" in text}
     for kind, patterns in _GENERATORS.items():
         for i, pattern in enumerate(patterns):
-            needed = separator if (kind, i) == ("secret", 0) else (
-                ("(" in text or "[" in text) if (kind, i) == ("contact", 1) else digit)
-            if needed:
+            if needed.get((kind, i), digit):
                 for match in pattern.finditer(text):
                     yield Span(kind, *match.span(1))
 
@@ -132,7 +133,7 @@ def span_features(text: str, span: Span) -> list[float]:
         float(n), digits / n, upper / n, lower / n, (n - digits - upper - lower) / n, changes / n, entropy, float(digits),
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
         float(bool(_SECRET_WORDS.search(before))), float(bool(_ACCOUNT_WORDS.search(before))),
-        float(bool(_CONTACT_WORDS.search(before))),
+        float(bool(_CONTACT_WORDS.search(before))), float(bool(_REFERENCE_WORDS.search(before))),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'") and after[:1] in ("\"", "'")),
         float(value.count("-") + value.count(" ")), float(value.count("/") + value.count(".")), float("at" in value.lower() and digits < n / 2),
         *(float(span.kind == kind) for kind in MORE_KINDS),
@@ -156,6 +157,7 @@ def made_up_examples(n: int, seed: int = 5) -> list[tuple[str, Span, int]]:
         return chars(letters, draw.randint(2, 9))
 
     secret = ["password=", "passwd: ", "pwd=", "token = \"", "secret: ", "api_key=", "api-key: ", "access key ", "Bearer ", "private_key = '"]
+    reference = ["commit ", "revision ", "sha256: ", "SHA-1 ", "md5 ", "checksum: ", "digest ", "uuid: ", "id ", word() + " ", word() + ": "]
     personal = {
         "secret": [
             lambda: (draw.choice(secret), chars(hexes, draw.choice([8, 12, 16, 24, 32, 40]))),
@@ -163,10 +165,14 @@ def made_up_examples(n: int, seed: int = 5) -> list[tuple[str, Span, int]]:
             lambda: (word() + " ", chars(capitals, 4) + chars(capitals + digits, 16)),
             lambda: (word() + " ", chars(letters, 2) + draw.choice("-_") + chars(letters + capitals + digits, draw.randint(20, 48))),
             lambda: (word() + " ", chars(letters + capitals + digits + "/+", draw.choice([32, 40, 64]))),
-            lambda: (word() + " ", chars(hexes, draw.choice([32, 40, 64]))),
+            lambda: (draw.choice(secret), word() + word().ljust(5, "e")),
+            lambda: (word() + " ", "-----BEGIN {0}PRIVATE KEY-----\n{1}\n-----END {0}PRIVATE KEY-----".format(
+                draw.choice(["", "RSA ", "EC "]), "\n".join(chars(letters + capitals + digits + "/+", 64) for _ in range(draw.randint(1, 9))))),
         ],
         "account": [
             lambda: (draw.choice(["IBAN ", "account ", word() + " "]), chars(capitals, 2) + chars(digits, draw.randint(14, 22))),
+            lambda: (draw.choice(["IBAN ", "IBAN: ", "account ", word() + " "]), " ".join(
+                [chars(capitals, 2) + chars(digits, 2), *(chars(digits, 4) for _ in range(draw.randint(3, 5))), chars(digits, draw.randint(1, 4))])),
             lambda: (draw.choice(["SSN ", "ssn: ", word() + " "]), f"{chars(digits, 3)}-{chars(digits, 2)}-{chars(digits, 4)}"),
             lambda: (draw.choice(["passport ", "tax id ", "national id: ", "account "]), chars(capitals, draw.choice([0, 1, 2])) + chars(digits, draw.randint(7, 10))),
             lambda: (draw.choice(["born ", "date of birth: ", "DOB "]), f"{draw.randint(1930, 2015)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}"),
@@ -186,6 +192,9 @@ def made_up_examples(n: int, seed: int = 5) -> list[tuple[str, Span, int]]:
             lambda: (word() + " ", f"{word()}-{word()}-{draw.randint(1, 2030)}-{word()}"),
             lambda: (word() + " ", f"{word()}_{word()}_v{draw.randint(1, 9)}/{word()}"),
             lambda: (word() + ": ", f"{word().capitalize()}{draw.choice(['.', '!', ')'])}"[:12].ljust(6, "a")),
+            lambda: (draw.choice(reference), chars(hexes, draw.choice([32, 40, 64]))),
+            lambda: (draw.choice(reference), "-".join(chars(hexes, k) for k in (8, 4, 4, 4, 12))),
+            lambda: (draw.choice(["ISBN ", "ISBN-13: ", word() + " "]), f"978-{chars(digits, 1)}-{chars(digits, 3)}-{chars(digits, 5)}-{chars(digits, 1)}"),
         ],
         "account": [
             lambda: (draw.choice(["on ", "since ", word() + " "]), f"{draw.randint(1990, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}"),
@@ -228,14 +237,24 @@ class SpanJudge:
     thresholds: dict[str, float]
 
     def select(self, text: str, proposed: list[Span], taken: list[Span]) -> list[Span]:
-        """The proposed spans over their kind's threshold, likeliest first, none overlapping another or ``taken``."""
+        """The proposed spans over their kind's threshold, likeliest first, none overlapping another or ``taken``.
+
+        Of spans within each other only the outermost is considered, so that numbers in groups go whole.
+        """
         p = self.trees.probability(np.array([span_features(text, s) for s in proposed]))
+        over = [i for i, span in enumerate(proposed) if p[i] >= self.thresholds[span.kind]]
+        outermost, end = [], 0
+        for i in sorted(over, key=lambda i: (proposed[i].start, -proposed[i].end, -p[i])):
+            if proposed[i].end > end:
+                outermost.append(i)
+                end = proposed[i].end
+        proposed, p = [proposed[i] for i in outermost], p[outermost]
         chosen: list[Span] = []
         starts, ends = _disjoint(taken)
         for i in np.lexsort(([s.start for s in proposed], -p)):
             span = proposed[i]
             at = bisect_left(ends, span.start + 1)  # the first range that ends after the span's start
-            if p[i] >= self.thresholds[span.kind] and (at == len(starts) or span.end <= starts[at]):
+            if at == len(starts) or span.end <= starts[at]:
                 chosen.append(span)
                 starts.insert(at, span.start)
                 ends.insert(at, span.end)
@@ -311,6 +330,6 @@ def redact_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id and the ``found`` spans in its whole text."""
+    """One row per document: its id and the ``found`` spans in its whole text; null and empty texts have none."""
     ship_package(docs.sparkSession)
     return docs.select(F.col(id_column), personal_spans(F.col(text_column)).alias("found"))
