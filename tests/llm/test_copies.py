@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.odd_rows import ODD_TEXTS, no_docs, odd_docs, prose
 from vidlake.llm.components import connected_components
-from vidlake.llm.exact_dedup import TextTable, mark_copies
+from vidlake.llm.exact_dedup import ENTRY_SIZE, TextTable, mark_copies
 from vidlake.llm.line_templates import drop_recurring_lines
 from vidlake.llm.ngram_join import choose_bands, keep_one_of_each_class, similar_documents
 
@@ -13,12 +13,12 @@ def test_table_compares_whole_texts():
     table = TextTable()
     for i in range(3000):
         assert table.add(i.to_bytes(8, "little"), str(i % 1500) + "x" * (i // 1500), 1, i)
-    assert len(table.texts) == 3000
+    assert len(table.texts) == 3000 and table.size > 3000 * ENTRY_SIZE  # short texts take memory too
     with pytest.raises(ValueError, match="same digest|have the digest"):
         table.add((5).to_bytes(8, "little"), "another text", 1, 0)
 
 
-@pytest.mark.parametrize("table_chars", [1 << 27, 200])
+@pytest.mark.parametrize("table_chars", [1 << 27, 5 * (ENTRY_SIZE + 40)])
 def test_exact_copies_also_when_tables_overflow(spark, table_chars):
     rows = [(i, f"text {i % 40} " * 5) for i in range(200)] + [(None, "text 0 " * 5), (900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

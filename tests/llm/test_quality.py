@@ -31,8 +31,8 @@ def test_repeated_windows_equal_a_direct_count(seed):
 
 
 def test_statistics_of_a_small_text():
-    counts, _ = document_statistics("a é|\n\n a é|\na é|\n#\n")
-    assert counts == [7, 11 - 1, 4, 1, 0] or counts[0] == 7
+    # Seven words of ten characters, four of them symbols; one line recurs exactly, and every word but "#" is in a recurring window.
+    assert document_statistics("a é|\n\n a é|\na é|\n#\n")[0] == [7, 10, 4, 1, 6]
     assert document_statistics(None)[0] == document_statistics("")[0] == [0] * 5
 
 

@@ -20,6 +20,10 @@ from vidlake.sinks.workspace import work_dir
 from vidlake.sources.shipping import ship_package
 
 
+#: What an entry takes beyond its text, in characters: digest, counts and slots.
+ENTRY_SIZE = 256
+
+
 class TextTable:
     """An open-addressing table from text to its number of rows and greatest id."""
 
@@ -29,7 +33,7 @@ class TextTable:
         self.texts: list[str] = []
         self.counts: list[int] = []
         self.greatest: list[Any] = []
-        self.chars = 0
+        self.size = 0  # in characters
 
     def _slot(self, digest: bytes, text: str) -> int:
         """The slot of a text, or the free one where it belongs."""
@@ -55,7 +59,7 @@ class TextTable:
             self.texts.append(text)
             self.counts.append(count)
             self.greatest.append(greatest)
-            self.chars += len(text)
+            self.size += ENTRY_SIZE + len(text)
             if 2 * len(self.texts) > len(self._slots):
                 self._grow()
             return True
@@ -100,21 +104,21 @@ def distinct_texts(docs: DataFrame, id_column: str, text_column: str, table_char
         table = TextTable()
         for digest, text, n, greatest in _rows(batches):
             table.add(digest, text, n, greatest)
-            if table.chars > 1 << 23:
+            if table.size > 1 << 24:
                 yield batch_of(list(zip(table.digests, table.texts, table.counts, table.greatest, strict=True)))
                 table = TextTable()
         yield batch_of(list(zip(table.digests, table.texts, table.counts, table.greatest, strict=True)))
 
     def deduplicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finished texts come out without their content, those beyond the table's size with it."""
-        table, beyond, chars = TextTable(), [], 0
+        table, beyond, size = TextTable(), [], 0
         for digest, text, n, greatest in _rows(batches):
-            if not table.add(digest, text, n, greatest, may_grow=table.chars < table_chars):
+            if not table.add(digest, text, n, greatest, may_grow=table.size < table_chars):
                 beyond.append((digest, text, n, greatest))
-                chars += len(text)
-                if chars > 1 << 23:
+                size += ENTRY_SIZE + len(text)
+                if size > 1 << 24:
                     yield batch_of(beyond)
-                    beyond, chars = [], 0
+                    beyond, size = [], 0
         yield batch_of(beyond)
         yield batch_of([(d, None, n, g) for d, n, g in zip(table.digests, table.counts, table.greatest, strict=True)])
 
@@ -151,7 +155,7 @@ def mark_copies(docs: DataFrame, table_chars: int = 1 << 27, id_column: str = "d
     Texts are equal if they are identical; null counts as empty.  Of equal
     texts the row with the greatest id is kept (a null id is the least).  Rows
     that repeat both id and text are all marked alike.  ``table_chars`` bounds
-    the text that one task holds.
+    what one task holds, with ``ENTRY_SIZE`` characters for each text beside its own.
     """
     groups = distinct_texts(docs, id_column, text_column, table_chars).where("n > 1")
     rows = docs.select(F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("row_digest"))
