@@ -4,7 +4,7 @@ import os
 import re
 
 from tests.conftest import data_dir
-from vidlake.operators import staging
+from vidlake.operators import snapshots, staging
 from vidlake.plans import landing_reports as lr
 from vidlake.sources.tables import landing
 
@@ -43,3 +43,16 @@ def test_staging_filter_reaches_the_scan(spark):
 def test_latest_date_is_a_pushed_scan_filter(spark):
     plan = _plan(staging.stage_narrow(landing(spark, _tables())))
     assert "EqualTo(snapshot_date,ScalarSubquery" in plan
+
+
+def test_dates_and_age_groups_are_broadcast(spark):
+    """Joins on few values would otherwise put all rows into a few tasks."""
+    land = landing(spark, _tables())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # leaves only the broadcasts asked for
+    try:
+        assert "BroadcastHashJoin [snapshot_date" in _plan(snapshots.snapshot_completeness(land))
+        # Every point meets its age group twice: for the deviations, and for its score.
+        assert len(re.findall(r"BroadcastHashJoin \[age_bucket#\d+\]", _plan(lr.growth_anomalies(spark, _tables())))) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -11,7 +11,10 @@ from tests.conftest import data_dir
 from vidlake.functions import day_start_micros
 from vidlake.operators import metrics, snapshots, staging
 from vidlake.plans import streaming_jobs as sj
+from vidlake.schemas import LANDING_DDL
+from vidlake.sinks.release import Release
 from vidlake.sources.tables import landing
+from vidlake.streaming.landing_stream import _merge_days, read_result_table
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,12 @@ def test_streaming_totals_ignore_late_rows(spark, land, tmp_out):
     want = metrics.channel_daily_totals(on_time).select(
         "channel_id", "snapshot_date", "videos", "views", "likes", "comments")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_a_replayed_batch_changes_nothing(spark, land, tmp_out):
+    table = Release(spark, f"{tmp_out}/table")
+    first, second = (land.where(F.crc32("title") % 2 == k) for k in (0, 1))
+    for batch in (first, land.limit(0), second, first, second):
+        _merge_days(batch, table)
+    assert spark_rows(read_result_table(spark, tmp_out, LANDING_DDL)) == spark_rows(
+        snapshots.day_rows(land.where("title is not null")))

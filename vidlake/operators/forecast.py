@@ -87,16 +87,16 @@ def growth_anomalies(landing: DataFrame, threshold: float = 3.5, prior_points: i
         "g": _signed_log(F.col("per_day")),
     }))
 
-    def robust(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    def robust(df: DataFrame, keys: list[str], prefix: str, joined=lambda side: side) -> DataFrame:
         med = df.groupBy(*keys).agg(F.percentile_approx("g", 0.5, 10000).alias(f"{prefix}_med"),
                                     F.count("*").alias(f"{prefix}_n"))
-        dev = df.join(med, keys).withColumn("_d", F.abs(F.col("g") - F.col(f"{prefix}_med")))
+        dev = df.join(joined(med), keys).withColumn("_d", F.abs(F.col("g") - F.col(f"{prefix}_med")))
         mad = dev.groupBy(*keys).agg(F.percentile_approx("_d", 0.5, 10000).alias(f"{prefix}_mad"))
         return med.join(mad, keys)
 
     by_channel = robust(points, ["channel_id", "age_bucket"], "c")
-    by_age = robust(points, ["age_bucket"], "a")
     # One row per age bucket: at most about 20 (doubling buckets of days), so it is broadcast.
+    by_age = robust(points, ["age_bucket"], "a", F.broadcast)
     scored = points.join(by_channel, ["channel_id", "age_bucket"]).join(F.broadcast(by_age), "age_bucket")
     weight = F.col("c_n") / (F.col("c_n") + prior_points)
     center = weight * F.col("c_med") + (1 - weight) * F.col("a_med")

@@ -186,8 +186,8 @@ def snapshot_completeness(landing: DataFrame) -> DataFrame:
     calendar = firsts.select(
         "channel_id", F.explode(F.sequence("first_date", last)).alias("snapshot_date")
     )
-    existing = landing.select("snapshot_date").distinct()
-    grid = calendar.join(existing, "snapshot_date")
+    existing = landing.select("snapshot_date").distinct()  # one small row per date, so it is broadcast
+    grid = calendar.join(F.broadcast(existing), "snapshot_date")
     return (
         grid.join(per_day, ["channel_id", "snapshot_date"], "left")
         .select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.schemas import LANDING_COLUMNS, LANDING_DDL
+from vidlake.schemas import LANDING_DDL
 from vidlake.sinks.workspace import work_dir
 from vidlake.streaming import landing_stream as ls
 
@@ -38,8 +38,7 @@ def stream_dedupe_landing(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = _out(spark, out_dir, "stream-dedupe")
     stream = ls.read_landing_stream(spark, source or _source(tables_dir))
     ls.dedupe_landing_stream(stream, out, f"{out}/_checkpoint")
-    result = ls.read_result_table(spark, out, LANDING_COLUMNS)
-    return result if result is not None else spark.createDataFrame([], LANDING_DDL)
+    return ls.read_result_table(spark, out, LANDING_DDL)
 
 
 def streaming_channel_daily_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -48,10 +47,8 @@ def streaming_channel_daily_totals(spark: SparkSession, tables_dir: str, out_dir
     out = _out(spark, out_dir, "stream-totals")
     stream = ls.read_landing_stream(spark, source or _source(tables_dir))
     ls.channel_totals_stream(stream, out, f"{out}/_checkpoint")
-    cols = ["channel_id", "snapshot_date", "videos", "views", "likes", "comments"]
-    result = ls.read_result_table(spark, out, cols)
-    return result if result is not None else spark.createDataFrame(
-        [], "channel_id STRING, snapshot_date DATE, videos BIGINT, views BIGINT, likes BIGINT, comments BIGINT")
+    return ls.read_result_table(
+        spark, out, "channel_id STRING, snapshot_date DATE, videos BIGINT, views BIGINT, likes BIGINT, comments BIGINT")
 
 
 def stream_first_seen_videos(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -6,11 +6,13 @@ left off, and every sink is idempotent per micro-batch:
 
 * staging appends through the file sink, whose metadata log makes each
   batch's files visible exactly once;
-* deduplication and per-channel totals append each batch's reduced rows to a
-  log folder keyed by batch id (a replayed batch overwrites its own folder),
-  then recompute the affected date partitions of the derived table from that
-  log.  The log is the source of truth, so a batch replayed after a crash
-  repairs whatever it left half-written;
+* deduplication keeps one row per video and date, partitioned by date.  A batch
+  merges its rows into the partitions of its dates and publishes them in one
+  step; merging a batch again changes nothing, so a replay after a crash is
+  harmless, and the rows a batch reads grow with its dates, not with the
+  number of batches before;
+* per-channel totals keep the same table of rows landed in time, and compute the
+  totals of a batch's dates from it;
 * first-seen videos are written per batch id after an anti-join with the
   videos of earlier batches, so a video is emitted once, also across restarts.
 """
@@ -19,13 +21,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidlake.functions import day_start_micros
 from vidlake.operators.snapshots import COUNTERS, day_rows, first_rows, with_counts
 from vidlake.operators.staging import stage_wide
 from vidlake.schemas import LANDING_DDL, STAGED_WIDE_COLUMNS
 from vidlake.sinks.files import HadoopFs
-from vidlake.sinks.tables import replace_partitions
+from vidlake.sinks.release import Release
+from vidlake.sinks.tables import rebalanced
 
 FIRST_SEEN_COLUMNS = ["video_id", "channel_id", "snapshot_date", "loaded_at", "title", "publishedAt",
                       "duration", "viewCount"]
@@ -56,35 +60,24 @@ def stage_landing_stream(stream: DataFrame, out: str, checkpoint: str, available
     return _run(writer, available_now)
 
 
-def _batch_log(out: str) -> str:
-    return f"{out}/_log"
-
-
-def _append_batch(batch: DataFrame, log: str, batch_id: int) -> None:
-    # Overwriting this batch's own folder makes a replayed batch idempotent.
-    batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{log}/batch_id={batch_id}")
-
-
-def _log_rows(spark: SparkSession, log: str, dates: list) -> DataFrame:
-    return spark.read.option("basePath", log).parquet(log).where(F.col("snapshot_date").isin(dates)).drop("batch_id")
-
-
-def _affected_dates(batch: DataFrame) -> list:
+def _merge_days(batch: DataFrame, table: Release) -> tuple[DataFrame, list]:
+    """Merge a batch into a table of day rows; returns the partitions it touched, and their dates."""
+    reduced = day_rows(batch)
     # One value per snapshot date in the batch: partition values, not data.
-    return [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+    dates = sorted(r[0] for r in batch.select("snapshot_date").distinct().collect())
+    touched = F.col("snapshot_date").isin(dates)
+    if dates:
+        known = table.read_partitions("snapshot_date", batch.schema).where(touched)
+        table.write_partitions(rebalanced(day_rows(known.unionByName(reduced)), "snapshot_date"), "snapshot_date", dates)
+        table.publish()
+    return table.read_partitions("snapshot_date", batch.schema).where(touched), dates
 
 
 def dedupe_landing_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Keep one row per (video_id, snapshot_date) in ``out/table``, upserted batch by batch."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reduced = day_rows(batch)
-        _append_batch(reduced, _batch_log(out), batch_id)
-        dates = _affected_dates(reduced)
-        if dates:
-            merged = day_rows(_log_rows(spark, _batch_log(out), dates))
-            replace_partitions(merged, f"{out}/table")
+        _merge_days(batch, Release(batch.sparkSession, f"{out}/table"))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -95,17 +88,15 @@ def channel_totals_stream(stream: DataFrame, out: str, checkpoint: str, availabl
     on_time = stream.where(F.unix_micros("loaded_at") < day_start_micros("snapshot_date") + 2 * MICROS_PER_DAY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reduced = day_rows(batch)
-        _append_batch(reduced, _batch_log(out), batch_id)
-        dates = _affected_dates(reduced)
+        days, dates = _merge_days(batch, Release(batch.sparkSession, f"{out}/days"))
         if dates:
-            days = with_counts(day_rows(_log_rows(spark, _batch_log(out), dates)))
-            totals = days.groupBy("channel_id", "snapshot_date").agg(
+            totals = with_counts(days).groupBy("channel_id", "snapshot_date").agg(
                 F.count("*").alias("videos"),
                 *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS],
             )
-            replace_partitions(totals, f"{out}/table")
+            table = Release(batch.sparkSession, f"{out}/table")
+            table.write_partitions(totals, "snapshot_date", dates)
+            table.publish()
 
     writer = on_time.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -137,9 +128,6 @@ def read_staged(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*STAGED_WIDE_COLUMNS)
 
 
-def read_result_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame | None:
-    """The derived table of a log-backed stream job, or None before its first batch."""
-    path = f"{out}/table"
-    if not HadoopFs(spark, path).exists(path):
-        return None
-    return spark.read.parquet(path).select(*columns)
+def read_result_table(spark: SparkSession, out: str, ddl: str) -> DataFrame:
+    """The table a stream job keeps under ``out``, empty before its first batch."""
+    return Release(spark, f"{out}/table").read_partitions("snapshot_date", StructType.fromDDL(ddl))
