@@ -1,10 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import ODD_TEXTS, no_docs, odd_docs, prose
 from vidlake.llm.components import connected_components
 from vidlake.llm.exact_dedup import ENTRY_SIZE, TextTable, mark_copies
+from vidlake.llm.hot_keys import ties_within, with_totals
 from vidlake.llm.line_templates import drop_recurring_lines
 from vidlake.llm.ngram_join import choose_bands, keep_one_of_each_class, similar_documents
 
@@ -40,6 +42,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{100 + k: 100 for k in range(30)}, 200: 200, 201: 200}
 
 
+def test_totals_and_ties_of_hot_keys(spark):
+    rows = [(1, v) for v in range(3000)] + [(2, 5), (2, 5), (3, 7), (None, 8)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    totals = {1: (3000, 0), 2: (2, 5), 3: (1, 7)}
+    found = with_totals(df, "k", "v", n=F.count("*"), least=F.min("v"))
+    assert sorted(map(tuple, found.collect())) == sorted((k, v, *totals[k]) for k, v in rows if k)
+    ties = ties_within(df.where("k is not null"), "k", "v")
+    assert ties.count() < 3000 and ties.groupBy("b").count().agg(F.max("count")).first()[0] < 200
+    assert dict(connected_components(ties).collect()) == {v: 0 for v in range(3000)}
+
+
 def test_bands_reach_the_asked_recall():
     bands, rows = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 320

@@ -1,12 +1,13 @@
-"""Connected components of a large graph, by rounds of aggregation without joins."""
+"""Connected components of a large graph, by rounds of aggregation."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.llm.hot_keys import with_totals
 from vidlake.sinks.workspace import work_dir
 
 
@@ -23,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def star(pairs: DataFrame, greater: bool) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if greater else pairs
-        least = F.least("a", F.min("b").over(Window.partitionBy("a")))
-        found = both.withColumn("least", least)
+        # The centre of a star has a row for each neighbour, so its rows are spread over tasks.
+        found = with_totals(both, "a", "b", least=F.least("a", F.min("b")))
         moved = found.where("b > a") if greater else found
         pointed = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
         if not greater:

@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.llm.components import connected_components
+from vidlake.llm.hot_keys import ties_within, with_totals
 from vidlake.llm.word_hashes import hash_words, in_slices, mix
 from vidlake.sinks.workspace import work_dir
 from vidlake.sources.shipping import ship_package
@@ -172,18 +173,14 @@ def similar_documents(
     keyed.mapInArrow(sign, f"key {key_type}, node long, n_grams long, bands array<long>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
 
-    # Within each band key, every node is tied to the least one.
     banded = signed.where("node is not null").dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
-    ties = banded.select("node", F.min("node").over(Window.partitionBy("band")).alias("least")).where("node <> least")
-    groups = connected_components(ties.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    groups = connected_components(ties_within(banded, "band", "node"))
 
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_grams").alias("n_grams"))
-    sized = nodes.join(groups, "node")
-    whole = Window.partitionBy("component")
-    n_blocks = F.ceil(F.greatest(F.count("*").over(whole) / _BLOCK_DOCS, F.sum("n_grams").over(whole) / _BLOCK_WORDS))
+    n_blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_grams") / _BLOCK_WORDS))
     blocks = (
-        sized.withColumn("n_blocks", n_blocks)
+        with_totals(nodes.join(groups, "node"), "component", "node", n_blocks=n_blocks)
         .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "n_blocks"))
         .select("key", "node", "copies", "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
         .select("key", "node", "copies", "block", (F.col("block") != F.col("other")).alias("across"),
@@ -206,11 +203,11 @@ def similar_documents(
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = connected_components(verified.select("a", "b"))
 
-    least_id = F.min("key.id").over(Window.partitionBy("class"))
+    named = with_totals(nodes.join(classes, "node"), "component", "node", least_id=F.min("key.id")).select("node", "least_id")
     summary = (
-        nodes.join(links, "node", "left").join(classes, "node", "left")
-        .withColumn("class", F.coalesce("component", "node"))
-        .select("node", least_id.alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        nodes.join(links, "node", "left").join(named, "node", "left")
+        .select("node", F.coalesce("least_id", "key.id").alias("class_id"),
+                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     return signed.select("key", "node").join(summary, "node", "left").select(
         F.col("key.id").alias(id_column), F.col("key.hash").alias("text_hash"),
