@@ -37,7 +37,8 @@ def _first_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     superseded loads collapse map-side.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*LANDING_COLUMNS)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
+        *LANDING_COLUMNS, *[key for key in keys if key not in LANDING_COLUMNS])
 
 
 def _ties_desc() -> list[Column]:
@@ -66,14 +67,71 @@ def latest_rows(landing: DataFrame) -> DataFrame:
     return _first_by(landing, ["video_id"], order)
 
 
-def first_rows(landing: DataFrame) -> DataFrame:
+def first_rows(landing: DataFrame, *per: str) -> DataFrame:
     """Each video's row with the smallest ``loaded_at``; ties to the greatest values.
 
+    With further columns to group by, a video has one such row for each of their values.
+
     Remaining ties compare the values left to right in table order, which puts
     ``snapshot_date`` after ``channel_id``.
     """
     order = [F.col("loaded_at").asc(), *_ties_desc(), F.col("snapshot_date").desc()]
-    return _first_by(landing, ["video_id"], order)
+    return _first_by(landing, ["video_id", *per], order)
+
+
+def milestone_rows(landing: DataFrame) -> DataFrame:
+    """Each row once for every ``milestone`` that its views reach: 0, 1,000, 10,000 and so on.
+
+    Rows whose views are hidden or unreadable reach none.
+    """
+    powers = F.array(*[F.lit(0 if k == 2 else 10**k).cast("bigint") for k in range(2, 19)])
+    reached = F.filter(powers, lambda power: power <= count_value("viewCount"))
+    return landing.withColumn("milestone", F.explode(reached))
+
+
+def view_milestones(passing: DataFrame) -> DataFrame:
+    """Report when videos passed each power of ten from 1,000 views on.
+
+    ``passing`` holds the first row of every video and milestone.  The row of milestone 0 is
+    the video's first landing, by which time it may have passed others long before.
+    """
+    first_landing = F.min("loaded_at").over(Window.partitionBy("video_id"))
+    return passing.withColumn("at_first_landing", F.col("loaded_at") == first_landing).where("milestone > 0").select(
+        "video_id", "milestone", "channel_id", "title", "snapshot_date", "loaded_at",
+        count_value("viewCount").alias("views"), "at_first_landing")
+
+
+def fill_snapshot_gaps(landing: DataFrame) -> DataFrame:
+    """Each video's counters on every snapshot date of the table from its first to its last.
+
+    A day row also stands for the dates up to the video's next one.  A counter missing on a
+    date is read off the straight line between the video's known values around it, and
+    is null before the first or after the last of them.
+    """
+    # One array with the distinct dates of the table: calendar days, however many rows there are.
+    dates = landing.select(F.array_sort(F.collect_set("snapshot_date"))).scalar()
+    days = with_counts(day_rows(landing, by_video_partitioning=True))
+    by_date = Window.partitionBy("video_id").orderBy("snapshot_date")
+    so_far, later = (by_date.rowsBetween(*span) for span in ((Window.unboundedPreceding, 0), (1, Window.unboundedFollowing)))
+    known = {name: F.when(F.col(name).isNotNull(), F.struct("snapshot_date", F.col(name).cast("double").alias("value")))
+             for name in COUNTERS}
+    gaps = days.select(
+        "video_id", "channel_id", F.col("snapshot_date").alias("day"),
+        F.lead("snapshot_date").over(by_date).alias("next_day"),
+        *[F.last(point, ignorenulls=True).over(so_far).alias(f"{name}_before") for name, point in known.items()],
+        *[F.first(point, ignorenulls=True).over(later).alias(f"{name}_after") for name, point in known.items()],
+    ).withColumn("dates", dates)
+    covered = F.filter("dates", lambda d: (d == F.col("day")) | ((d > F.col("day")) & (d < F.col("next_day"))))
+
+    def on_line(name: str) -> Column:
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        passed = F.datediff("snapshot_date", before["snapshot_date"])
+        rise = (after["value"] - before["value"]) / F.datediff(after["snapshot_date"], before["snapshot_date"])
+        return F.when(passed == 0, before["value"]).otherwise(before["value"] + rise * passed)
+
+    return gaps.withColumn("snapshot_date", F.explode(covered)).select(
+        "video_id", "snapshot_date", "channel_id", (F.col("snapshot_date") == F.col("day")).alias("observed"),
+        *[on_line(name).alias(name) for name in COUNTERS])
 
 
 def with_counts(df: DataFrame) -> DataFrame:

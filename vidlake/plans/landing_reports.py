@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.operators import comparisons, forecast, metrics, snapshots, staging
+from vidlake.operators import comparisons, drivers, forecast, metrics, snapshots, staging
 from vidlake.sources.tables import landing
 
 
@@ -149,3 +149,13 @@ def upload_vs_previous_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retitle_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each changed title, the change of view growth beyond that of the channel's other videos."""
     return comparisons.retitle_effect(landing(spark, tables_dir))
+
+
+def fill_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An unbroken daily counter series per video, with missed days and hidden counters estimated."""
+    return snapshots.fill_snapshot_gaps(landing(spark, tables_dir))
+
+
+def view_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How publish weekday, publish hour and length relate to views, given a video's channel and age."""
+    return drivers.view_drivers(landing(spark, tables_dir))

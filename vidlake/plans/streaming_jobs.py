@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidlake.operators.snapshots import view_milestones
 from vidlake.schemas import LANDING_DDL
 from vidlake.sinks.workspace import work_dir
 from vidlake.streaming import landing_stream as ls
@@ -56,5 +57,14 @@ def stream_first_seen_videos(spark: SparkSession, tables_dir: str, out_dir: str
     """Each video once, as first seen in the landing stream."""
     out = _out(spark, out_dir, "stream-first-seen")
     stream = ls.read_landing_stream(spark, source or _source(tables_dir))
-    ls.first_seen_stream(stream, f"{out}/table", f"{out}/_checkpoint")
+    ls.first_seen_stream(stream, f"{out}/table", f"{out}/seen", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/table").select(*ls.FIRST_SEEN_COLUMNS)
+
+
+def stream_view_milestones(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           source: str | None = None) -> DataFrame:
+    """When each video passed 1,000, 10,000, 100,000 views and so on, from the landing stream."""
+    out = _out(spark, out_dir, "stream-milestones")
+    stream = ls.read_landing_stream(spark, source or _source(tables_dir))
+    ls.milestones_stream(stream, out, f"{out}/_checkpoint")
+    return view_milestones(ls.read_milestones(spark, out))
