@@ -58,6 +58,10 @@ class Release:
         df.write.format(self._source).options(**self._write_options).save(f"{self.root}/{path}")
         self._parts[part] = {"folder": path, "schema": df.schema.json()}
 
+    def keep(self, part: str, name: str) -> None:
+        """Keep the present contents of a part under another name as well; nothing is copied."""
+        self._parts[name] = self._parts[part]
+
     def write_partitions(self, df: DataFrame, column: str, values: Iterable) -> None:
         """Write the rows of the partitions ``column = value``; those without rows become empty."""
         folder = _version()
