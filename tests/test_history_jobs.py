@@ -61,6 +61,13 @@ def test_a_refreshed_day_is_whole_and_applied_once(spark, tmp_out, monkeypatch):
         assert spark_rows(kept.read("latest").select(*latest.columns)) == spark_rows(latest)
 
 
+def test_landed_rows_are_reduced_once_for_all_tables(spark, tmp_out, monkeypatch):
+    reduce, reductions = snapshots.day_rows, []
+    monkeypatch.setattr(snapshots, "day_rows", lambda *args, **options: reductions.append(1) or reduce(*args, **options))
+    history_jobs._start_of_day(spark, os.path.join(data_dir(), "sf0.001"), Release(spark, tmp_out), "2026-10-01")
+    assert len(reductions) == 1
+
+
 def test_the_next_day_builds_on_the_refreshed_one(spark, tmp_out):
     tables = os.path.join(data_dir(), "sf0.001")
     first = history_jobs.daily_refresh(spark, tables, target=tmp_out)

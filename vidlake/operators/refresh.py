@@ -11,7 +11,8 @@ from vidlake.functions import count_value
 def last_rows_per_channel(days: DataFrame) -> DataFrame:
     """The day rows of each channel's greatest snapshot date."""
     last = days.groupBy("channel_id").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return days.join(last, ["channel_id", "snapshot_date"], "left_semi")
+    # One small row per channel, so its side is broadcast and the day rows stay where they are.
+    return days.join(F.broadcast(last), ["channel_id", "snapshot_date"], "left_semi")
 
 
 def channel_changes(run_rows: DataFrame, channels: DataFrame, failures: DataFrame,

@@ -315,24 +315,25 @@ def _versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def scd2_history(landing: DataFrame) -> DataFrame:
-    """Type-2 history of each video's (title, duration) across its day rows."""
-    days = day_rows(landing, by_video_partitioning=True)
+def scd2_history(landing: DataFrame, reduced: bool = False) -> DataFrame:
+    """Type-2 history of each video's (title, duration) across its day rows; with ``reduced`` these are given."""
+    days = landing if reduced else day_rows(landing, by_video_partitioning=True)
     return _versions(days.select("video_id", "snapshot_date", "title", "duration", F.lit(1).alias("weight")))
 
 
-def merge_scd2(history: DataFrame, new_landing: DataFrame) -> DataFrame:
+def merge_scd2(history: DataFrame, new_landing: DataFrame, reduced: bool = False, stored: bool = False) -> DataFrame:
     """Merge landing rows of dates later than the history into it.
 
     Each video's current version is replayed as one weighted row ahead of the new
     day rows, so an unchanged value extends it and a change closes it.  Closed
-    versions are carried over untouched.
+    versions are carried over untouched.  With ``reduced`` the new rows are already day
+    rows, with ``stored`` the history is read from files and not copied first.
     """
     # The history is read by two branches that are joined and unioned again;
     # a materialized input keeps the optimizer from mixing up their columns
     # when the history is itself a computed (windowed) DataFrame.
-    history = cut_lineage(history)
-    new_days = day_rows(new_landing, by_video_partitioning=True).select(
+    history = history if stored else cut_lineage(history)
+    new_days = (new_landing if reduced else day_rows(new_landing, by_video_partitioning=True)).select(
         "video_id", "snapshot_date", "title", "duration", F.lit(1).alias("weight"))
     touched = new_days.select("video_id").distinct()
     current = history.where("is_current").join(touched, "video_id", "left_semi")
@@ -359,9 +360,9 @@ def _state_from_days(days: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest_state(landing: DataFrame) -> DataFrame:
-    """Current state: per video its latest day row, first and last date, dates seen."""
-    return _state_from_days(day_rows(landing, by_video_partitioning=True))
+def upsert_latest_state(landing: DataFrame, reduced: bool = False) -> DataFrame:
+    """Current state: per video its latest day row, first and last date, dates seen; with ``reduced`` day rows are given."""
+    return _state_from_days(landing if reduced else day_rows(landing, by_video_partitioning=True))
 
 
 STATE_COLUMNS = TIE_COLUMNS + ["loaded_at", "last_date"]

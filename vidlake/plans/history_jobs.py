@@ -29,9 +29,11 @@ def _start_of_day(spark: SparkSession, tables_dir: str, release: Release, run_da
     land = landing(spark, tables_dir)
     refreshed = [dt.date.fromisoformat(date) for date in release.notes.get("dates", [])]
     rows = land.where(~F.col("snapshot_date").isin(refreshed)).unionByName(release.read_partitions("snapshot_date", land.schema))
-    days = cut_lineage(snapshots.day_rows(rows.where(F.col("snapshot_date") < F.lit(run_date).cast("date"))))
-    release.write("latest_before", snapshots.upsert_latest_state(days))
-    release.write("history_before", snapshots.scd2_history(days).select(*HISTORY_COLUMNS))
+    # Reduced once, with a video's rows together, so that the tables built from the day rows shuffle little.
+    before = rows.where(F.col("snapshot_date") < F.lit(run_date).cast("date"))
+    days = cut_lineage(snapshots.day_rows(before, by_video_partitioning=True))
+    release.write("latest_before", snapshots.upsert_latest_state(days, reduced=True))
+    release.write("history_before", snapshots.scd2_history(days, reduced=True).select(*HISTORY_COLUMNS))
     release.write("last_rows_before", refresh.last_rows_per_channel(days).select(*LANDING_COLUMNS))
     release.write("landed_files", files)
 
@@ -61,9 +63,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str = RUN_DATE
     release.write_partitions(
         run.rows.select(*RECORD_COLUMNS, "channel_id", "snapshot_date", loaded_at.alias("loaded_at")), "snapshot_date", [run_date])
     landed = release.read_partitions("snapshot_date", last_rows.schema).where(F.col("snapshot_date") == F.lit(run_date).cast("date"))
-    today = cut_lineage(snapshots.day_rows(landed))
+    today = cut_lineage(snapshots.day_rows(landed, by_video_partitioning=True))
     release.write("latest", snapshots.merge_latest_state(latest, today, reduced=True))
-    release.write("history", snapshots.merge_scd2(history, today).select(*HISTORY_COLUMNS))
+    release.write("history", snapshots.merge_scd2(history, today, reduced=True, stored=True).select(*HISTORY_COLUMNS))
     not_today = last_rows.join(today.select("channel_id").distinct(), "channel_id", "left_anti")
     release.write("last_rows", not_today.unionByName(today).select(*LANDING_COLUMNS))
     release.write("failures", run.failures)

@@ -95,7 +95,7 @@ class Release:
         folders = [f"{self.root}/{found['folder']}" for part, found in sorted(self._parts.items())
                    if part.startswith(f"{column}=")]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # the limit lets Spark plan the empty table away
         return self._reader().schema(schema).option("basePath", self.root).load(folders).select(*schema.names)
 
     def _reader(self):
